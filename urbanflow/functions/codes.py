@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal or exponent notation: "8", "-1", "0.5", ".5", "8e0", "1.5E-3".
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ASCII_DIGITS = r"^[0-9]+$"
+PLAIN_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ASCII_DIGITS = r"\A[0-9]+\z"
 
 
 def state_code(raw: Column, json_type: Column | None = None) -> Column:

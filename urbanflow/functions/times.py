@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with a 'Z' suffix or a +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})$"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})\z"
 
 
 def iso_instant(text: Column) -> Column:

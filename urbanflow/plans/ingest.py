@@ -26,6 +26,19 @@ def all_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([read_messages(spark, source_dir, f).select(F.lit(f).alias("feed"), "*") for f in FEEDS])
 
 
+# Reference answer of the dedup, in SQL over the five message tables.
+MESSAGE_DEDUP_SQL = """
+SELECT feed, msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value
+FROM (
+  SELECT 'stations' AS feed, * FROM station_msgs
+  UNION ALL SELECT 'traffic', * FROM traffic_msgs
+  UNION ALL SELECT 'parking', * FROM parking_msgs
+  UNION ALL SELECT 'intensity', * FROM intensity_msgs
+  UNION ALL SELECT 'lanes', * FROM lane_msgs
+) GROUP BY feed, msg_id
+"""
+
+
 def message_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (feed, msg_id): broker redeliveries dropped, distinct messages all kept."""
     return all_messages(spark, source_dir).dropDuplicates(["feed", "msg_id"])
@@ -117,6 +130,25 @@ def snapshot_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_snapshots(read_table(spark, source_dir, "feed_snapshots"))
 
 
+# Reference answer of the state-code table, in SQL over the raw traffic and lane messages.
+STATE_CODES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT msg_id, value, '$.estado' AS path FROM traffic_msgs
+  UNION ALL
+  SELECT DISTINCT msg_id, value, '$.properties.estado' AS path FROM lane_msgs
+), raw AS (
+  SELECT json_extract_string(value, path) AS raw
+  FROM msgs
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]+') THEN CAST(raw AS BIGINT) ELSE 0 END AS code,
+       count(*) AS messages
+FROM raw WHERE raw IS NOT NULL
+GROUP BY raw
+"""
+
+
 def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw state text of the traffic and lane feeds with the code it is coerced to."""
     parts = []

@@ -76,6 +76,24 @@ def sensors_per_day_approx(spark: SparkSession, source_dir: str, lg_config_k: in
     )
 
 
+# Reference answer of the busiest-sensor ranking, in SQL over the raw intensity messages.
+BUSIEST_SENSORS_SQL = """
+WITH pm AS (
+  SELECT json_extract_string(value, '$.punto_medida') AS punto_medida
+  FROM intensity_msgs
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.punto_medida') = 'VARCHAR'
+), counts AS (
+  SELECT punto_medida, count(*) AS messages FROM pm GROUP BY punto_medida
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, punto_medida) AS INTEGER) AS rank,
+       punto_medida, messages,
+       messages / (SELECT count(*) FROM intensity_msgs) AS share
+FROM counts
+ORDER BY rank
+LIMIT 20
+"""
+
+
 def busiest_sensors(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     """Top measuring points by raw message volume, redeliveries and invalid messages included."""
     raw = read_messages(spark, source_dir, "intensity")

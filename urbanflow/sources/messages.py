@@ -51,4 +51,9 @@ def stream_messages(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(source_dir, FEED_TABLES[feed]))
+    return reader.parquet(stream_path(source_dir, FEED_TABLES[feed]))
+
+
+def stream_path(source_dir: str, table: str) -> str:
+    """Glob naming exactly the table, so a single file and a folder of files both stream."""
+    return f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
