@@ -38,6 +38,16 @@ def _with_variant(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.explode(F.array(J.parse(F.col("value")))).alias("v"))
 
 
+def _pin(df: DataFrame, **fields: Column) -> DataFrame:
+    """Evaluate ``fields`` once per row into a struct column ``_p``.
+
+    Checks and outputs then read ``_p``; without this, an expression referenced
+    from several CASE branches (such as a parsed coordinate array) is re-evaluated
+    in each of them.
+    """
+    return df.select("*", F.explode(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))).alias("_p"))
+
+
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     """Reason of the first check that is false or null; null when all pass."""
     out = None
@@ -92,10 +102,15 @@ def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -
     df = _with_variant(messages)
     v = F.col("v")
     keys = ["$.idtramo", "$.denominacion", "$.modified", "$.estado", "$.coordinates", "$.uri"]
-    coord_text = J.text(v, "$.coordinates")
-    line = F.from_json(coord_text, "array<array<double>>")
-    estado_type = J.json_type(v, "$.estado")
-    estado = state_code(J.text(v, "$.estado"), estado_type)
+    df = _pin(
+        df,
+        line=F.from_json(J.text(v, "$.coordinates"), "array<array<double>>"),
+        estado_type=J.json_type(v, "$.estado"),
+        estado_text=J.text(v, "$.estado"),
+    )
+    line = F.col("_p.line")
+    estado_type = F.col("_p.estado_type")
+    estado = state_code(F.col("_p.estado_text"), estado_type)
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (estado_type != "VOID", "estado is null"),
         (estado.isNotNull(), "estado out of range"),
@@ -116,7 +131,7 @@ def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -
         J.text(v, "$.uri").alias("uri"),
         line.alias("utm_line"),
         _first_failure(checks).alias("reason"),
-    )
+    ).drop("_p")
 
 
 def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
@@ -126,11 +141,16 @@ def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -
     keys = ["$.type", "$.properties.id", "$.properties.plazas", "$.properties.tipo", "$.geometry.type",
             "$.geometry.coordinates"]
     plazas_type = J.json_type(v, "$.properties.plazas")
-    plazas = (
-        F.when(J.is_number_type(plazas_type), J.field(v, "$.properties.plazas", "double"))
-        .when(plazas_type == "STRING", number_from_text(J.text(v, "$.properties.plazas"), trim=True))
-    )
     coords_ok, coords = J.numbers_array(v, "$.geometry.coordinates", min_len=2)
+    df = _pin(
+        df,
+        plazas=F.when(J.is_number_type(plazas_type), J.field(v, "$.properties.plazas", "double")).when(
+            plazas_type == "STRING", number_from_text(J.text(v, "$.properties.plazas"), trim=True)
+        ),
+        coords_ok=coords_ok,
+        coords=coords,
+    )
+    plazas, coords_ok, coords = F.col("_p.plazas"), F.col("_p.coords_ok"), F.col("_p.coords")
     easting, northing = F.get(coords, 0), F.get(coords, 1)
     lat, lon = utm_to_latlon(easting, northing, zone, northern)
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
@@ -150,7 +170,7 @@ def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -
         lat.alias("latitude"),
         lon.alias("longitude"),
         _first_failure(checks).alias("reason"),
-    )
+    ).drop("_p")
 
 
 def _number_field(v: Column, path: str) -> Column:
@@ -165,9 +185,13 @@ def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True)
     df = _with_variant(messages)
     v = F.col("v")
     keys = ["$.modified", "$.intensidad", "$.punto_medida", "$.angulo", "$.ycoord", "$.xcoord", "$.uri"]
-    intensidad = _number_field(v, "$.intensidad")
-    ycoord = _number_field(v, "$.ycoord")
-    xcoord = _number_field(v, "$.xcoord")
+    df = _pin(
+        df,
+        intensidad=_number_field(v, "$.intensidad"),
+        ycoord=_number_field(v, "$.ycoord"),
+        xcoord=_number_field(v, "$.xcoord"),
+    )
+    intensidad, ycoord, xcoord = F.col("_p.intensidad"), F.col("_p.ycoord"), F.col("_p.xcoord")
     lat, lon = utm_to_latlon(ycoord, xcoord, zone, northern)
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (intensidad.isNotNull(), "intensidad not a number"),
@@ -188,7 +212,7 @@ def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True)
         lat.alias("latitude"),
         lon.alias("longitude"),
         _first_failure(checks).alias("reason"),
-    )
+    ).drop("_p")
 
 
 def decode_lanes(
@@ -197,31 +221,39 @@ def decode_lanes(
     """Bike-lane lines: reprojected geometry carried twice, coerced state and processing time."""
     df = _with_variant(messages)
     v = F.col("v")
-    estado_type = J.json_type(v, "$.properties.estado")
-    estado = state_code(J.text(v, "$.properties.estado"), estado_type)
-    geotype = J.text(v, "$.geometry.type")
     line_ok, line = J.vertex_array(v, "$.geometry.coordinates")
-    lonlat = utm_line_to_lonlat(line, zone, northern)
+    estado_type = J.json_type(v, "$.properties.estado")
+    df = _pin(
+        df,
+        estado_type=estado_type,
+        estado=state_code(J.text(v, "$.properties.estado"), estado_type),
+        geotype=J.text(v, "$.geometry.type"),
+        line_ok=line_ok,
+        line=line,
+        lane_id=F.when(J.json_type(v, "$.properties.id") == "STRING", J.text(v, "$.properties.id")),
+    )
+    df = df.select("*", F.explode(F.array(utm_line_to_lonlat(F.col("_p.line"), zone, northern))).alias("_lonlat"))
+    p = F.col("_p")
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(
         v, ["$.properties.estado", "$.geometry.type", "$.geometry.coordinates"]
     ) + [
-        (estado_type != "VOID", "properties.estado is null"),
-        (estado.isNotNull(), "properties.estado out of range"),
-        (geotype == "LineString", "geometry is not a LineString"),
-        (line_ok, "coordinates not an array of vertices of two or more numbers"),
+        (p["estado_type"] != "VOID", "properties.estado is null"),
+        (p["estado"].isNotNull(), "properties.estado out of range"),
+        (p["geotype"] == "LineString", "geometry is not a LineString"),
+        (p["line_ok"], "coordinates not an array of vertices of two or more numbers"),
     ]
-    lane_id = F.when(J.json_type(v, "$.properties.id") == "STRING", J.text(v, "$.properties.id"))
+    lonlat = F.col("_lonlat")
     return df.select(
         "*",
         utc_text(clock_column(clock)).alias("timestamp"),
-        estado.alias("estado"),
-        F.struct(geotype.alias("type"), lonlat.alias("coordinates")).alias("geometry"),
-        geotype.alias("type"),
+        p["estado"].alias("estado"),
+        F.struct(p["geotype"].alias("type"), lonlat.alias("coordinates")).alias("geometry"),
+        p["geotype"].alias("type"),
         line_shape(lonlat).alias("coordinates"),
-        lane_id.alias("lane_id"),
-        line.alias("utm_line"),
+        p["lane_id"].alias("lane_id"),
+        p["line"].alias("utm_line"),
         _first_failure(checks).alias("reason"),
-    )
+    ).drop("_p", "_lonlat")
 
 
 @dataclass(frozen=True)

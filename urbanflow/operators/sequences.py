@@ -12,6 +12,7 @@ Keys must be non-null; callers drop rows with null keys first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,20 +29,28 @@ def with_neighbours(
     order: list[str],
     carry: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prev`` and ``next``: structs of ``order + carry`` from the neighbouring rows of the same key.
 
     Rows are ordered by ``order`` (the first column is a timestamp used for
     bucketing; later columns break ties).  ``prev`` is null on a key's first row and
-    ``next`` on its last.
+    ``next`` on its last.  The bucket summaries are aggregated from the windowed rows,
+    which are already partitioned by (key, bucket), so the input is shuffled once.
     """
     fields = list(dict.fromkeys(order + carry))
     row = F.struct(*[F.col(c) for c in fields])
     ordering = F.struct(*[F.col(c) for c in order])
-    base = df.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds)).withColumn("_row", row)
+    # The rows are read by the window and again by the join with the bucket
+    # summaries; persisting them once keeps the upstream decode from running twice.
+    base = (
+        df.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds))
+        .withColumn("_row", row)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = base.withColumn("_lprev", F.lag("_row").over(w)).withColumn("_lnext", F.lead("_row").over(w))
-    edges = base.groupBy(*keys, "_bucket").agg(
+    edges = local.groupBy(*keys, "_bucket").agg(
         F.min_by("_row", ordering).alias("_first"), F.max_by("_row", ordering).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket")
@@ -51,6 +60,7 @@ def with_neighbours(
     out = local.join(edges, keys + ["_bucket"], "left")
     return out.select(
         *df.columns,
+        *(["_bucket"] if keep_bucket else []),
         F.coalesce("_lprev", "_bprev").alias("prev"),
         F.coalesce("_lnext", "_bnext").alias("next"),
     )
@@ -70,17 +80,14 @@ def with_runs(
     ordering struct of the run's first row, which identifies the run within its key.
     """
     carry = list(dict.fromkeys(values + (carry or [])))
-    nb = with_neighbours(df, keys, order, carry, bucket_seconds)
+    nb = with_neighbours(df, keys, order, carry, bucket_seconds, keep_bucket=True)
     same = None
     for c in values:
         eq = F.col("prev")[c].eqNullSafe(F.col(c))
         same = eq if same is None else (same & eq)
     is_start = F.col("prev").isNull() | ~same
     ordering = F.struct(*[F.col(c) for c in order])
-    marked = (
-        nb.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds))
-        .withColumn("_start", F.when(is_start, ordering))
-    )
+    marked = nb.withColumn("_start", F.when(is_start, ordering))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_lstart", F.last("_start", ignorenulls=True).over(w))
     starts = marked.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bucket_last_start"))
@@ -89,4 +96,4 @@ def with_runs(
         *keys, "_bucket", F.last("_bucket_last_start", ignorenulls=True).over(wb).alias("_carried")
     )
     out = marked.join(starts, keys + ["_bucket"], "left")
-    return out.select(*nb.columns, F.coalesce("_lstart", "_carried").alias("run_start"))
+    return out.select(*df.columns, "prev", "next", F.coalesce("_lstart", "_carried").alias("run_start"))

@@ -39,9 +39,20 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Decoding is CPU-bound per message; a table stored as one large row group is a
+    single split and would decode on one core.  Large tables already have more
+    splits than cores and pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_messages(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """Batch read of one feed's messages with the declared message schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(source_dir, FEED_TABLES[feed]))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(source_dir, FEED_TABLES[feed])))
 
 
 def stream_messages(

@@ -22,7 +22,7 @@ from urbanflow.plans import racks_lanes as RL
 from urbanflow.plans import stations as ST
 from urbanflow.plans import traffic as TR
 from urbanflow.session import job_dir
-from urbanflow.sources.messages import FEEDS, stream_messages
+from urbanflow.sources.messages import FEEDS, spread, stream_messages
 from urbanflow.streaming.storage import VersionedTable, read_parquet_or_empty, source_tag
 
 
@@ -73,7 +73,7 @@ def run_keyed_table(
     table = VersionedTable(spark, f"{base}/table")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = FD.valid(FD.decode(feed, batch))
+        valid = FD.valid(FD.decode(feed, spread(batch)))
         new_rows = rows(prepare(valid))
         prev = table.read(before=batch_id)
         combined = merge(new_rows if prev is None else prev.unionByName(new_rows))
