@@ -253,7 +253,8 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     for f in FEEDS:
         d = FD.decode(f, once_per_message(read_messages(spark, source_dir, f)))
         src = SOURCE_TIME_FIELD.get(f)
-        st = iso_instant(F.col(src)) if src else F.lit(None).cast("timestamp")
+        # The delay is measured on valid messages only, whose source time is parsed.
+        st = F.when(F.col("reason").isNull(), iso_instant(F.col(src))) if src else F.lit(None).cast("timestamp")
         parts.append(
             d.select(
                 F.lit(f).alias("feed"), "publish_time", F.col("reason").isNotNull().alias("is_rejected"),
