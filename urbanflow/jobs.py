@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from urbanflow.plans import backfill, ingest, intensity, maps, models, racks_lanes, stations, traffic
-from urbanflow.streaming import feed_jobs, state_jobs
+from urbanflow.plans import backfill, ingest, intensity, maps, models, racks_lanes, stations, steps, traffic
+from urbanflow.streaming import feed_jobs, state_jobs, taps
 
 JOBS = {
     # feed document streams and ingestion
@@ -84,4 +84,22 @@ JOBS = {
     "intensity_forecast": models.intensity_forecast,
     "station_empty_risk": models.station_empty_risk,
     "congestion_forecast": models.congestion_forecast,
+    # single steps of the feed jobs
+    "stream_source": taps.stream_source,
+    "index_sink": taps.index_sink,
+    "console_tap": taps.console_tap,
+    "sink_fanout": feed_jobs.feed_run_counts,
+    "json_decode": steps.json_decode,
+    "record_validate": steps.record_validate,
+    "project_rename": steps.project_rename,
+    "flatten_nested": steps.flatten_nested,
+    "numeric_cast": steps.numeric_cast,
+    "status_code": steps.status_code,
+    "coordinate_text": steps.coordinate_text,
+    "axis_select": steps.axis_select,
+    "utm_lines": steps.utm_lines,
+    "geo_point_text": steps.geo_point_text,
+    "line_shape": steps.line_shape,
+    "geometry_replace": steps.geometry_replace,
+    "ingest_time": steps.ingest_time,
 }

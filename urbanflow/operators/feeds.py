@@ -272,8 +272,14 @@ FEED_JOBS = {
 }
 
 
-def decode(feed: str, messages: DataFrame, **options) -> DataFrame:
-    return FEED_JOBS[feed].decode(messages, **options)
+def decode(feed: str, messages: DataFrame, strict: bool = False, **options) -> DataFrame:
+    """Decode a feed's messages; with ``strict`` the query fails on the first invalid message."""
+    out = FEED_JOBS[feed].decode(messages, **options)
+    if strict:
+        fail = F.raise_error(F.concat(F.lit(f"invalid {feed} message "), F.col("msg_id").cast("string"),
+                                      F.lit(": "), F.col("reason")))
+        out = out.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail.cast("boolean")))
+    return out
 
 
 def documents(feed: str, decoded: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,9 +51,35 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+STATE_VERSION_CONF = "urbanflow.state.version"
+
+
+def _code_version() -> str:
+    """Digest of the library's source; changes whenever the jobs change."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+def state_version(spark: SparkSession) -> str:
+    """Version of the job-state layout: ``urbanflow.state.version`` if set, else the code digest.
+
+    Checkpoints, index tables and keyed tables live under this version, so a changed
+    job never resumes state written by different code.  Pin the setting to keep state
+    across deployments whose output is known to be compatible.
+    """
+    return spark.conf.get(STATE_VERSION_CONF, None) or _code_version()
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for one job's state under the work folder."""
-    return os.path.join(work_dir(spark), *parts)
+    return os.path.join(work_dir(spark), "urbanflow", state_version(spark), *parts)
 
 
 def run_id() -> str:
