@@ -78,3 +78,21 @@ def test_dedup_stream_equals_batch(spark, split_source, scratch):
     batch = ingest.message_dedup(spark, split_source)
     assert _sorted(streamed.select("feed", "msg_id")) == _sorted(batch.select("feed", "msg_id"))
     assert streamed.groupBy("feed", "msg_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_rack_history_stream_equals_batch(spark, split_source, scratch):
+    from urbanflow.plans import racks_lanes
+
+    streamed = state_jobs.rack_history_stream(spark, split_source, root=f"{scratch}/rh", max_files_per_trigger=1)
+    assert _sorted(streamed) == _sorted(racks_lanes.rack_history(spark, split_source))
+
+
+def test_feed_counts_stream_equals_batch(spark, split_source, scratch):
+    from urbanflow.plans import ingest
+
+    feed_jobs.run_all_feeds(spark, split_source, console_rows=0, root=f"{scratch}/all")
+    batch = {r.feed: (r.messages, r.documents, r.rejected) for r in ingest.feed_counts(spark, split_source).collect()}
+    for feed, counts in batch.items():
+        c = spark.read.parquet(f"{scratch}/all/{feed}/counts").agg(
+            F.sum("messages"), F.sum("documents"), F.sum("rejected")).first()
+        assert tuple(c) == counts

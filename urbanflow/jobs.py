@@ -64,7 +64,7 @@ JOBS = {
     "traffic_state_windows": state_jobs.traffic_state_windows,
     # racks and lanes
     "rack_catalog": state_jobs.rack_catalog,
-    "rack_history": racks_lanes.rack_history,
+    "rack_history": state_jobs.rack_history_stream,
     "rack_capacity_by_kind": racks_lanes.rack_capacity_by_kind,
     "lane_catalog": state_jobs.lane_catalog,
     "lane_state_history": racks_lanes.lane_state_history,

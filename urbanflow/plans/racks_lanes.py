@@ -42,9 +42,8 @@ def rack_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return rack_state_view(merge_rack_state(rack_state_rows(rack_messages(spark, source_dir))))
 
 
-def rack_history(spark: SparkSession, source_dir: str, bucket_days: int = 7) -> DataFrame:
-    """Versions of each rack: maximal runs of messages with unchanged capacity and kind."""
-    m = rack_messages(spark, source_dir).where(F.col("id").isNotNull())
+def rack_versions(m: DataFrame, bucket_days: int = 7) -> DataFrame:
+    """Versions of racks from their messages (``id, publish_time, msg_id, plazas, tipo``)."""
     runs = with_runs(m, ["id"], ["publish_time", "msg_id"], ["plazas", "tipo"], bucket_seconds=bucket_days * 86400)
     v = runs.groupBy("id", "run_start").agg(
         F.min_by(F.struct("plazas", "tipo"), F.struct("publish_time", "msg_id")).alias("_v"),
@@ -55,6 +54,12 @@ def rack_history(spark: SparkSession, source_dir: str, bucket_days: int = 7) ->
                     F.col("valid_to").isNull().alias("is_current"))
 
 
+def rack_history(spark: SparkSession, source_dir: str, bucket_days: int = 7) -> DataFrame:
+    """Versions of each rack: maximal runs of messages with unchanged capacity and kind."""
+    m = rack_messages(spark, source_dir).where(F.col("id").isNotNull())
+    return rack_versions(m.select("id", "publish_time", "msg_id", "plazas", "tipo"), bucket_days)
+
+
 def rack_capacity_by_kind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Capacity and rack count per rack kind (kind trimmed and upper-cased; empty is null)."""
     c = rack_catalog(spark, source_dir)

@@ -134,6 +134,43 @@ def lane_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
                            lambda s: RL.lane_state_view(s).select(*RL.LANE_COLUMNS), **options)
 
 
+def rack_history_stream(spark: SparkSession, source_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rack version history merged per micro-batch.
+
+    Each batch's rack messages are added to a keyed message log; versions are rebuilt
+    only for the racks the batch touched (a late message can split or close a
+    version anywhere in that rack's history), and the other racks' versions are
+    carried over unchanged.
+    """
+    base = root or job_dir(spark, "streams", source_tag(source_dir), "rack_history")
+    log = VersionedTable(spark, f"{base}/log")
+    history = VersionedTable(spark, f"{base}/history")
+    cols = ["id", "publish_time", "msg_id", "plazas", "tipo"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = _rack_prepare(FD.valid(FD.decode("parking", spread(batch)))).where(F.col("id").isNotNull()).select(*cols)
+        prev_log, prev_hist = log.read(before=batch_id), history.read(before=batch_id)
+        full_log = new if prev_log is None else prev_log.unionByName(new)
+        touched = new.select("id").distinct()
+        rebuilt = RL.rack_versions(full_log.join(touched, "id", "left_semi"))
+        kept = None if prev_hist is None else prev_hist.join(touched, "id", "left_anti")
+        log.write(full_log, batch_id)
+        history.write(rebuilt if kept is None else kept.unionByName(rebuilt), batch_id)
+
+    q = (
+        stream_messages(spark, source_dir, "parking", max_files_per_trigger).dropDuplicates(["msg_id"])
+        .writeStream.queryName(_name("rack_history", source_tag(source_dir)))
+        .option("checkpointLocation", f"{base}/_checkpoint").foreachBatch(sink).trigger(availableNow=True).start()
+    )
+    _await(q)
+    current = history.read()
+    if current is None:
+        return spark.createDataFrame([], "id string, valid_from timestamp, valid_to timestamp, plazas double, "
+                                         "tipo string, is_current boolean")
+    return current
+
+
 # ---------------------------------------------------------------- hourly sensor totals
 
 HOURLY_SCHEMA = "punto_medida string, hour timestamp, readings bigint, total double, avg_intensity double, max_intensity double"
