@@ -152,3 +152,22 @@ def test_chain_component_converges(spark):
     nodes = spark.createDataFrame([(f"c{i:04d}",) for i in range(300)], "node string")
     edges = spark.createDataFrame([(f"c{i:04d}", f"c{i + 1:04d}") for i in range(299)], "a string, b string")
     assert {r.component for r in connected_components(nodes, edges).collect()} == {"c0000"}
+
+
+def test_exact_median_matches_brute_force(spark):
+    import statistics
+
+    from urbanflow.operators.quantiles import exact_median
+
+    rnd = random.Random(4)
+    rows = []
+    for g in range(6):
+        n = [1, 2, 7, 50, 301, 1000][g]
+        for _ in range(n):
+            rows.append((f"g{g}", rnd.choice([rnd.randint(-10**11, 10**11), rnd.randint(0, 5), 123456789])))
+    rows.append(("g0", None))
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == statistics.median(vals)

@@ -12,6 +12,7 @@ from urbanflow.functions.codes import state_code
 from urbanflow.functions.times import iso_instant, offset_minutes, seconds_between, utc_hour
 from urbanflow.functions.utm import utm_to_latlon
 from urbanflow.operators import feeds as FD
+from urbanflow.operators.quantiles import exact_median
 from urbanflow.plans.common import decoded, once_per_message, valid_messages
 from urbanflow.session import work_dir
 from urbanflow.sources.messages import FEEDS, read_messages, read_table
@@ -258,15 +259,15 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(
             d.select(
                 F.lit(f).alias("feed"), "publish_time", F.col("reason").isNotNull().alias("is_rejected"),
-                seconds_between(F.col("publish_time"), st).alias("lag"),
+                (F.unix_micros("publish_time") - F.unix_micros(st)).alias("lag_us"),
             )
         )
-    u = _union(parts)
-    return u.groupBy("feed", utc_hour(F.col("publish_time")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("is_rejected").alias("rejected"),
-        F.median("lag").alias("median_lag_seconds"),
-    )
+    u = _union(parts).withColumn("hour", utc_hour(F.col("publish_time")))
+    counts = u.groupBy("feed", "hour").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_rejected").alias("rejected"))
+    med = exact_median(u.select("feed", "hour", "lag_us"), ["feed", "hour"], "lag_us")
+    return counts.join(med, ["feed", "hour"], "left").select(
+        "feed", "hour", "messages", "rejected", (F.col("median") / F.lit(1_000_000.0)).alias("median_lag_seconds"))
 
 
 def utm_points(spark: SparkSession, source_dir: str, zone: int = 30, northern: bool = True) -> DataFrame:
