@@ -178,8 +178,12 @@ def test_repeats_give_repeated_documents(spark):
     assert len(rows) == 2 and all(r.reason is None for r in rows)
 
 
-def test_one_parse_per_message_in_plan(spark):
-    df = FD.decode("stations", messages(spark, [json.dumps(STATION)]))
-    plan = df.where(F.col("reason").isNull() & (F.col("free_bikes") > 1))._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("feed,payload", [("stations", STATION), ("traffic", TRAFFIC), ("parking", PARKING),
+                                          ("intensity", INTENSITY), ("lanes", LANE)])
+def test_one_parse_per_message_in_plan(spark, feed, payload):
+    df = FD.decode(feed, messages(spark, [json.dumps(payload)]))
+    docs = FD.documents(feed, df)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert docs.count() == 1

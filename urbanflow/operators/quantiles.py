@@ -10,12 +10,13 @@ most a handful of passes; memory per task stays bounded by the bucket count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflow.session import work_dir
 
-BUCKETS = 4096
+BUCKETS = 65536
 _MAX_PASSES = 8
 
 
@@ -25,7 +26,9 @@ def exact_median(df: DataFrame, groups: list[str], value: str, buckets: int = BU
     Returns ``groups`` and ``median`` (double); groups without values get no row.
     """
     work_dir(df.sparkSession)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("bigint").alias("_v")).checkpoint()
+    # The narrow values are read once per pass; keep them rather than recompute the input.
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("bigint").alias("_v")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     targets = stats.select(
         *groups, "_lo", "_hi",
