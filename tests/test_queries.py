@@ -121,13 +121,16 @@ def test_map_views_cover_entities(spark, odd):
     assert grid == st
 
 
-@pytest.mark.parametrize("name", ["message_dedup", "busiest_sensors", "state_codes"])
+@pytest.mark.parametrize("name", ["message_dedup", "busiest_sensors", "state_codes", "intensity_daily_totals",
+                                  "intensity_hour_profile"])
 def test_matches_reference_sql(spark, data_dir, name):
     src = os.path.join(data_dir, "sf0.01")
     sql = {"message_dedup": ingest.MESSAGE_DEDUP_SQL, "busiest_sensors": intensity.BUSIEST_SENSORS_SQL,
-           "state_codes": ingest.STATE_CODES_SQL}[name]
+           "state_codes": ingest.STATE_CODES_SQL, "intensity_daily_totals": intensity.DAILY_TOTALS_SQL,
+           "intensity_hour_profile": intensity.HOUR_PROFILE_SQL}[name]
     fn = {"message_dedup": ingest.message_dedup, "busiest_sensors": intensity.busiest_sensors,
-          "state_codes": ingest.state_codes}[name]
+          "state_codes": ingest.state_codes, "intensity_daily_totals": intensity.intensity_daily_totals,
+          "intensity_hour_profile": intensity.intensity_hour_profile}[name]
     con = duckdb.connect()
     for f in glob.glob(f"{src}/*_msgs.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")

@@ -16,6 +16,64 @@ READING_COLUMNS = ["punto_medida", "modified", "event_time", "intensidad", "ycoo
                    "longitude", "copies", "first_publish"]
 
 
+# Reference SQL: valid intensity messages decoded from the raw JSON, deduplicated into
+# readings (largest msg_id wins) and restricted to the readings the analytics use.
+SENSOR_READINGS_SQL_CTE = r"""
+msgs AS (
+  SELECT msg_id, any_value(value) AS value FROM intensity_msgs GROUP BY msg_id
+), fields AS (
+  SELECT msg_id,
+         json_extract_string(value, '$.punto_medida') AS punto_medida,
+         json_extract_string(value, '$.modified') AS modified,
+         json_type(value, '$.intensidad') AS t_i, json_extract_string(value, '$.intensidad') AS s_i,
+         json_type(value, '$.ycoord') AS t_y, json_extract_string(value, '$.ycoord') AS s_y,
+         json_type(value, '$.xcoord') AS t_x, json_extract_string(value, '$.xcoord') AS s_x,
+         json_type(value, '$.punto_medida') IS NOT NULL AND json_type(value, '$.modified') IS NOT NULL
+           AND json_type(value, '$.angulo') IS NOT NULL AND json_type(value, '$.uri') IS NOT NULL AS keys_ok
+  FROM msgs
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), typed AS (
+  SELECT msg_id, punto_medida, modified, keys_ok,
+         CASE WHEN t_i IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(s_i AS DOUBLE)
+              WHEN t_i = 'VARCHAR' AND regexp_full_match(s_i, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(s_i AS DOUBLE) END AS intensidad,
+         CASE WHEN t_y IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(s_y AS DOUBLE)
+              WHEN t_y = 'VARCHAR' AND regexp_full_match(s_y, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(s_y AS DOUBLE) END AS ycoord,
+         CASE WHEN t_x IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(s_x AS DOUBLE)
+              WHEN t_x = 'VARCHAR' AND regexp_full_match(s_x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(s_x AS DOUBLE) END AS xcoord
+  FROM fields
+), valid AS (
+  SELECT * FROM typed
+  WHERE keys_ok AND intensidad IS NOT NULL AND ycoord >= 100000 AND ycoord < 1000000
+        AND xcoord >= 0 AND xcoord <= 10000000
+), readings AS (
+  SELECT punto_medida, modified, arg_max(intensidad, msg_id) AS intensidad,
+         CASE WHEN regexp_full_match(modified,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN timezone('UTC', CAST(modified AS TIMESTAMPTZ)) END AS event_utc
+  FROM valid GROUP BY punto_medida, modified
+), sensor_readings AS (
+  SELECT * FROM readings WHERE intensidad >= 0 AND event_utc IS NOT NULL AND punto_medida IS NOT NULL
+)
+"""
+
+# Reference answer of the daily totals.
+DAILY_TOTALS_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+SELECT CAST(event_utc AS DATE) AS day, count(DISTINCT punto_medida) AS sensors, count(*) AS readings,
+       sum(intensidad) AS total
+FROM sensor_readings GROUP BY 1
+"""
+
+# Reference answer of the hour-of-day profile.
+HOUR_PROFILE_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+SELECT punto_medida, CAST(hour(event_utc) AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(intensidad) AS avg_intensity, count(DISTINCT CAST(event_utc AS DATE)) AS days
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+
 def reading_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per sensor and source time; republished copies collapse into one."""
     return reading_dedup_full(spark, source_dir).select(*READING_COLUMNS)
