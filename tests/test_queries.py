@@ -121,23 +121,31 @@ def test_map_views_cover_entities(spark, odd):
     assert grid == st
 
 
-@pytest.mark.parametrize("name", ["message_dedup", "busiest_sensors", "state_codes", "intensity_daily_totals",
-                                  "intensity_hour_profile"])
-def test_matches_reference_sql(spark, data_dir, name):
-    src = os.path.join(data_dir, "sf0.01")
-    sql = {"message_dedup": ingest.MESSAGE_DEDUP_SQL, "busiest_sensors": intensity.BUSIEST_SENSORS_SQL,
-           "state_codes": ingest.STATE_CODES_SQL, "intensity_daily_totals": intensity.DAILY_TOTALS_SQL,
-           "intensity_hour_profile": intensity.HOUR_PROFILE_SQL}[name]
-    fn = {"message_dedup": ingest.message_dedup, "busiest_sensors": intensity.busiest_sensors,
-          "state_codes": ingest.state_codes, "intensity_daily_totals": intensity.intensity_daily_totals,
-          "intensity_hour_profile": intensity.intensity_hour_profile}[name]
+REFERENCE_SQL = {
+    "message_dedup": (ingest.message_dedup, ingest.MESSAGE_DEDUP_SQL),
+    "busiest_sensors": (intensity.busiest_sensors, intensity.BUSIEST_SENSORS_SQL),
+    "state_codes": (ingest.state_codes, ingest.STATE_CODES_SQL),
+    "intensity_daily_totals": (intensity.intensity_daily_totals, intensity.DAILY_TOTALS_SQL),
+    "intensity_hour_profile": (intensity.intensity_hour_profile, intensity.HOUR_PROFILE_SQL),
+    "station_occupancy_profile": (stations.station_occupancy_profile, stations.OCCUPANCY_PROFILE_SQL),
+    "rack_capacity_by_kind": (racks_lanes.rack_capacity_by_kind, racks_lanes.CAPACITY_BY_KIND_SQL),
+    "traffic_state_share": (traffic.traffic_state_share, traffic.STATE_SHARE_SQL),
+    "top_congested_segments": (traffic.top_congested_segments, traffic.TOP_CONGESTED_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, data_dir, name, folder):
+    src = os.path.join(data_dir, folder)
+    fn, sql = REFERENCE_SQL[name]
     con = duckdb.connect()
     for f in glob.glob(f"{src}/*_msgs.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
-    expected = con.execute(sql).fetchall()
-    got = fn(spark, src)
-    cols = [d[0] for d in con.description]
-    got_rows = [tuple(r[c] for c in cols) for r in got.collect()]
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    expected = cur.fetchall()
+    got_rows = [tuple(r[c] for c in cols) for r in fn(spark, src).collect()]
 
     def norm(rows):
         out = []

@@ -11,6 +11,45 @@ from urbanflow.operators.sequences import with_runs
 from urbanflow.operators.spatial import pairs_within_planar
 from urbanflow.plans.common import lane_messages, rack_messages
 
+# Reference SQL: the rack catalogue from the raw JSON (validity, numeric capacity,
+# strict numeric positions in UTM range, newest message per rack) summed per kind.
+CAPACITY_BY_KIND_SQL = r"""
+WITH msgs AS (
+  SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM parking_msgs GROUP BY msg_id
+), fields AS (
+  SELECT msg_id, publish_time,
+         json_extract_string(value, '$.properties.id') AS id,
+         json_extract_string(value, '$.properties.tipo') AS tipo,
+         json_type(value, '$.properties.plazas') AS t_p, json_extract_string(value, '$.properties.plazas') AS s_p,
+         json_extract(value, '$.geometry.coordinates') AS coords,
+         json_type(value, '$.type') IS NOT NULL AND json_type(value, '$.properties.id') IS NOT NULL
+           AND json_type(value, '$.properties.tipo') IS NOT NULL AND json_type(value, '$.geometry.type') IS NOT NULL
+           AS keys_ok
+  FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), typed AS (
+  SELECT *,
+         CASE WHEN t_p IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(s_p AS DOUBLE)
+              WHEN t_p = 'VARCHAR' AND regexp_full_match(trim(s_p),
+                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(s_p) AS DOUBLE) END AS plazas,
+         json_type(coords) = 'ARRAY' AND json_array_length(coords) >= 2
+           AND list_bool_and(list_transform(json_extract(coords, '$[*]'),
+                                            lambda e: json_type(e) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) AS coords_ok,
+         CAST(json_extract_string(coords, '$[0]') AS DOUBLE) AS easting,
+         CAST(json_extract_string(coords, '$[1]') AS DOUBLE) AS northing
+  FROM fields WHERE coords IS NOT NULL
+), catalog AS (
+  SELECT id, arg_max(plazas, (publish_time, msg_id)) AS plazas, arg_max(tipo, (publish_time, msg_id)) AS tipo
+  FROM typed
+  WHERE keys_ok AND plazas IS NOT NULL AND coords_ok AND id IS NOT NULL
+        AND easting >= 100000 AND easting < 1000000 AND northing >= 0 AND northing <= 10000000
+  GROUP BY id
+), kinds AS (
+  SELECT NULLIF(upper(regexp_replace(tipo, '^\s+|\s+$', '', 'g')), '') AS kind, plazas FROM catalog
+)
+SELECT kind, count(*) AS racks, sum(plazas) AS plazas, avg(plazas) AS avg_plazas FROM kinds GROUP BY kind
+"""
+
+
 RACK_VALUES = ["plazas", "tipo", "easting", "northing", "latitude", "longitude"]
 RACK_COLUMNS = ["id", *RACK_VALUES, "first_seen", "last_seen", "messages"]
 

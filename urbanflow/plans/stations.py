@@ -11,6 +11,58 @@ from urbanflow.operators.latest import latest_by
 from urbanflow.operators.sequences import with_neighbours, with_runs
 from urbanflow.plans.common import station_messages, station_observations
 
+# Reference SQL: station observations decoded from the raw JSON (validity, types, one
+# per msg_id, ISO-8601 instant, largest msg_id per uid and instant).
+STATION_OBSERVATIONS_SQL_CTE = r"""
+msgs AS (
+  SELECT msg_id, any_value(value) AS value FROM station_msgs GROUP BY msg_id
+), fields AS (
+  SELECT msg_id, value,
+         json_type(value, '$.empty_slots') AS t_es, json_type(value, '$.free_bikes') AS t_fb,
+         json_type(value, '$.extra.uid') AS t_uid, json_type(value, '$.latitude') AS t_lat,
+         json_type(value, '$.longitude') AS t_lon, json_type(value, '$.extra.banking') AS t_bk,
+         json_type(value, '$.extra.bonus') AS t_bo,
+         json_type(value, '$.id') IS NOT NULL AND json_type(value, '$.name') IS NOT NULL
+           AND json_type(value, '$.timestamp') IS NOT NULL AND json_type(value, '$.extra.address') IS NOT NULL
+           AND json_type(value, '$.extra.status') IS NOT NULL AS keys_ok
+  FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), valid AS (
+  SELECT msg_id,
+         CAST(json_extract_string(value, '$.extra.uid') AS BIGINT) AS uid,
+         CAST(json_extract_string(value, '$.free_bikes') AS BIGINT) AS free_bikes,
+         CAST(json_extract_string(value, '$.empty_slots') AS BIGINT) AS empty_slots,
+         json_extract_string(value, '$.extra.status') AS status,
+         json_extract_string(value, '$.timestamp') AS ts_text
+  FROM fields
+  WHERE keys_ok AND t_es IN ('BIGINT', 'UBIGINT', 'NULL') AND t_fb IN ('BIGINT', 'UBIGINT', 'NULL')
+        AND t_uid IN ('BIGINT', 'UBIGINT', 'NULL')
+        AND (t_es = 'NULL' OR TRY_CAST(json_extract_string(value, '$.empty_slots') AS BIGINT) IS NOT NULL)
+        AND (t_fb = 'NULL' OR TRY_CAST(json_extract_string(value, '$.free_bikes') AS BIGINT) IS NOT NULL)
+        AND (t_uid = 'NULL' OR TRY_CAST(json_extract_string(value, '$.extra.uid') AS BIGINT) IS NOT NULL)
+        AND t_lat IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') AND t_lon IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+        AND t_bk IN ('BOOLEAN', 'NULL') AND t_bo IN ('BOOLEAN', 'NULL')
+), timed AS (
+  SELECT *, timezone('UTC', CAST(ts_text AS TIMESTAMPTZ)) AS instant_utc FROM valid
+  WHERE uid IS NOT NULL AND regexp_full_match(ts_text,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+), observations AS (
+  SELECT uid, instant_utc, arg_max(free_bikes, msg_id) AS free_bikes, arg_max(empty_slots, msg_id) AS empty_slots,
+         arg_max(status, msg_id) AS status
+  FROM timed GROUP BY uid, instant_utc
+)
+"""
+
+# Reference answer of the hour-of-day occupancy profile.
+OCCUPANCY_PROFILE_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+SELECT uid, CAST(hour(instant_utc) AS INTEGER) AS hour_of_day, count(*) AS observations,
+       avg(free_bikes / (free_bikes + empty_slots)) AS avg_occupancy,
+       count(DISTINCT CAST(instant_utc AS DATE)) AS days
+FROM observations
+WHERE status = 'OPEN' AND free_bikes IS NOT NULL AND empty_slots IS NOT NULL AND free_bikes + empty_slots > 0
+GROUP BY 1, 2
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 

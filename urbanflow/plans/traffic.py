@@ -11,6 +11,77 @@ from urbanflow.operators.latest import latest_by
 from urbanflow.operators.sequences import with_neighbours, with_runs
 from urbanflow.plans.common import segment_readings, traffic_messages
 
+# Reference SQL: segment readings decoded from the raw JSON (validity incl. the
+# coordinate text, state coercion, one per msg_id, largest msg_id per segment and instant).
+SEGMENT_READINGS_SQL_CTE = r"""
+msgs AS (
+  SELECT msg_id, any_value(value) AS value FROM traffic_msgs GROUP BY msg_id
+), fields AS (
+  SELECT msg_id,
+         json_extract_string(value, '$.idtramo') AS idtramo,
+         json_extract_string(value, '$.denominacion') AS denominacion,
+         json_extract_string(value, '$.modified') AS modified,
+         json_type(value, '$.estado') AS t_e, json_extract_string(value, '$.estado') AS s_e,
+         json_type(value, '$.coordinates') AS t_c, json_extract_string(value, '$.coordinates') AS c,
+         json_type(value, '$.idtramo') IS NOT NULL AND json_type(value, '$.denominacion') IS NOT NULL
+           AND json_type(value, '$.modified') IS NOT NULL AND json_type(value, '$.uri') IS NOT NULL AS keys_ok
+  FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), coded AS (
+  SELECT *,
+         CASE WHEN t_e IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_e AS BIGINT)
+              WHEN t_e = 'VARCHAR' AND regexp_full_match(s_e, '[0-9]+') THEN TRY_CAST(s_e AS BIGINT)
+              WHEN t_e = 'VARCHAR' THEN 0
+              WHEN t_e = 'NULL' THEN NULL
+              ELSE 0 END AS estado
+  FROM fields
+), valid AS (
+  SELECT msg_id, idtramo, denominacion, modified, estado FROM coded
+  WHERE keys_ok AND estado IS NOT NULL AND t_c = 'VARCHAR' AND json_valid(c) AND json_type(c) = 'ARRAY'
+        AND json_array_length(c) > 0
+        AND list_bool_and(list_transform(json_extract(c, '$[*]'), lambda v:
+              json_type(v) = 'ARRAY' AND json_array_length(v) >= 2
+              AND list_bool_and(list_transform(json_extract(v, '$[*]'),
+                                               lambda e: json_type(e) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')))
+              AND json_type(v, '$[0]') <> 'NULL' AND json_type(v, '$[1]') <> 'NULL'
+              AND CAST(json_extract_string(v, '$[0]') AS DOUBLE) >= 100000
+              AND CAST(json_extract_string(v, '$[0]') AS DOUBLE) < 1000000
+              AND CAST(json_extract_string(v, '$[1]') AS DOUBLE) >= 0
+              AND CAST(json_extract_string(v, '$[1]') AS DOUBLE) <= 10000000))
+), timed AS (
+  SELECT *, timezone('UTC', CAST(modified AS TIMESTAMPTZ)) AS instant_utc FROM valid
+  WHERE idtramo IS NOT NULL AND regexp_full_match(modified,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+), readings AS (
+  SELECT idtramo, instant_utc, arg_max(estado, msg_id) AS estado, arg_max(denominacion, msg_id) AS denominacion,
+         max(msg_id) AS msg_id
+  FROM timed GROUP BY idtramo, instant_utc
+)
+"""
+
+# Reference answer of the per-segment state shares.
+STATE_SHARE_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+SELECT idtramo, count(*) AS readings,
+       avg(CASE WHEN estado = 0 THEN 1.0 ELSE 0.0 END) AS share_free,
+       avg(CASE WHEN estado = 1 THEN 1.0 ELSE 0.0 END) AS share_dense,
+       avg(CASE WHEN estado = 2 THEN 1.0 ELSE 0.0 END) AS share_congested,
+       avg(CASE WHEN estado = 3 THEN 1.0 ELSE 0.0 END) AS share_closed,
+       avg(CASE WHEN estado NOT IN (0, 1, 2, 3) THEN 1.0 ELSE 0.0 END) AS share_other
+FROM readings GROUP BY idtramo
+"""
+
+# Reference answer of the most-congested ranking.
+TOP_CONGESTED_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+, per AS (
+  SELECT idtramo, count(*) FILTER (WHERE estado = 2) AS congested_readings,
+         arg_max(denominacion, (instant_utc, msg_id)) AS denominacion
+  FROM readings GROUP BY idtramo
+)
+SELECT CAST(row_number() OVER (ORDER BY congested_readings DESC, idtramo) AS INTEGER) AS rank,
+       idtramo, denominacion, congested_readings
+FROM per ORDER BY rank LIMIT 10
+"""
+
+
 # Congestion codes of the traffic feed.
 FREE, DENSE, CONGESTED, CLOSED = 0, 1, 2, 3
 
