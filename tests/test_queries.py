@@ -131,6 +131,9 @@ REFERENCE_SQL = {
     "rack_capacity_by_kind": (racks_lanes.rack_capacity_by_kind, racks_lanes.CAPACITY_BY_KIND_SQL),
     "traffic_state_share": (traffic.traffic_state_share, traffic.STATE_SHARE_SQL),
     "top_congested_segments": (traffic.top_congested_segments, traffic.TOP_CONGESTED_SQL),
+    "intensity_hourly": (intensity.intensity_hourly, intensity.HOURLY_SQL),
+    "traffic_hourly_states": (traffic.traffic_hourly_states, traffic.HOURLY_STATES_SQL),
+    "station_availability_hourly": (stations.station_availability_hourly, stations.AVAILABILITY_HOURLY_SQL),
 }
 
 

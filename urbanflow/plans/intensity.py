@@ -74,6 +74,14 @@ FROM sensor_readings GROUP BY 1, 2
 """
 
 
+# Reference answer of the hourly per-sensor totals.
+HOURLY_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+SELECT punto_medida, timezone('UTC', date_trunc('hour', event_utc)) AS hour, count(*) AS readings,
+       sum(intensidad) AS total, avg(intensidad) AS avg_intensity, max(intensidad) AS max_intensity
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+
 def reading_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per sensor and source time; republished copies collapse into one."""
     return reading_dedup_full(spark, source_dir).select(*READING_COLUMNS)

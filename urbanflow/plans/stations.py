@@ -63,6 +63,15 @@ GROUP BY 1, 2
 """
 
 
+# Reference answer of the hourly availability per station.
+AVAILABILITY_HOURLY_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+SELECT uid, timezone('UTC', date_trunc('hour', instant_utc)) AS hour, count(*) AS observations,
+       avg(free_bikes) AS avg_free_bikes, min(free_bikes) AS min_free_bikes, max(free_bikes) AS max_free_bikes,
+       avg(empty_slots) AS avg_empty_slots
+FROM observations GROUP BY 1, 2
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 

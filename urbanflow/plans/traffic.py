@@ -82,6 +82,14 @@ FROM per ORDER BY rank LIMIT 10
 """
 
 
+# Reference answer of the hourly state counts.
+HOURLY_STATES_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+SELECT timezone('UTC', date_trunc('hour', instant_utc)) AS hour, estado, count(*) AS readings,
+       count(DISTINCT idtramo) AS segments
+FROM readings GROUP BY 1, 2
+"""
+
+
 # Congestion codes of the traffic feed.
 FREE, DENSE, CONGESTED, CLOSED = 0, 1, 2, 3
 
