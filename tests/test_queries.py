@@ -134,6 +134,11 @@ REFERENCE_SQL = {
     "intensity_hourly": (intensity.intensity_hourly, intensity.HOURLY_SQL),
     "traffic_hourly_states": (traffic.traffic_hourly_states, traffic.HOURLY_STATES_SQL),
     "station_availability_hourly": (stations.station_availability_hourly, stations.AVAILABILITY_HOURLY_SQL),
+    "station_bike_flows": (stations.station_bike_flows, stations.BIKE_FLOWS_SQL),
+    "station_status_intervals": (stations.station_status_intervals, stations.STATUS_INTERVALS_SQL),
+    "traffic_state_changes": (traffic.traffic_state_changes, traffic.STATE_CHANGES_SQL),
+    "congestion_episodes": (traffic.congestion_episodes, traffic.EPISODES_SQL),
+    "sensor_gaps": (intensity.sensor_gaps, intensity.GAPS_SQL),
 }
 
 

@@ -82,6 +82,19 @@ FROM sensor_readings GROUP BY 1, 2
 """
 
 
+# Reference answer of the sensor gaps, with plain windows over each sensor.
+GAPS_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+, ordered AS (
+  SELECT punto_medida, event_utc,
+         lag(event_utc) OVER (PARTITION BY punto_medida ORDER BY event_utc, modified) AS prev
+  FROM readings WHERE event_utc IS NOT NULL AND punto_medida IS NOT NULL
+)
+SELECT punto_medida, timezone('UTC', prev) AS gap_start, timezone('UTC', event_utc) AS gap_end,
+       (epoch_us(event_utc) - epoch_us(prev)) // 60000000 AS gap_minutes
+FROM ordered WHERE prev IS NOT NULL AND epoch_us(event_utc) - epoch_us(prev) > 3600000000
+"""
+
+
 def reading_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per sensor and source time; republished copies collapse into one."""
     return reading_dedup_full(spark, source_dir).select(*READING_COLUMNS)

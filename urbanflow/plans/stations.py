@@ -72,6 +72,35 @@ FROM observations GROUP BY 1, 2
 """
 
 
+# Reference answer of the bike flows, with plain windows over each station.
+BIKE_FLOWS_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, pairs AS (
+  SELECT uid, instant_utc,
+         free_bikes - lag(free_bikes) OVER (PARTITION BY uid ORDER BY instant_utc) AS d
+  FROM observations WHERE free_bikes IS NOT NULL
+)
+SELECT uid, timezone('UTC', date_trunc('hour', instant_utc)) AS hour, count(*) AS pairs,
+       CAST(sum(CASE WHEN d < 0 THEN -d ELSE 0 END) AS BIGINT) AS taken,
+       CAST(sum(CASE WHEN d > 0 THEN d ELSE 0 END) AS BIGINT) AS returned
+FROM pairs WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+# Reference answer of the status intervals, with plain windows over each station.
+STATUS_INTERVALS_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, marked AS (
+  SELECT uid, instant_utc, status,
+         CASE WHEN row_number() OVER w = 1 OR lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS is_start,
+         lead(instant_utc) OVER w AS nxt
+  FROM observations WINDOW w AS (PARTITION BY uid ORDER BY instant_utc)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY uid ORDER BY instant_utc) AS run FROM marked
+)
+SELECT uid, any_value(status) AS status, timezone('UTC', min(instant_utc)) AS start,
+       timezone('UTC', arg_max_null(nxt, instant_utc)) AS "end", count(*) AS observations
+FROM runs GROUP BY uid, run
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 

@@ -90,6 +90,35 @@ FROM readings GROUP BY 1, 2
 """
 
 
+# Reference answer of the state changes, with plain windows over each segment.
+STATE_CHANGES_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+, marked AS (
+  SELECT idtramo, instant_utc, estado, lag(estado) OVER w AS prev, row_number() OVER w AS rn
+  FROM readings WINDOW w AS (PARTITION BY idtramo ORDER BY instant_utc)
+)
+SELECT idtramo, timezone('UTC', instant_utc) AS changed_at, prev AS from_state, estado AS to_state
+FROM marked WHERE rn > 1 AND prev IS DISTINCT FROM estado
+"""
+
+# Reference answer of the congestion episodes, with plain windows over each segment.
+EPISODES_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+, marked AS (
+  SELECT idtramo, instant_utc, estado = 2 AS hit,
+         CASE WHEN row_number() OVER w = 1 OR lag(estado = 2) OVER w <> (estado = 2) THEN 1 ELSE 0 END AS is_start,
+         lead(instant_utc) OVER w AS nxt
+  FROM readings WINDOW w AS (PARTITION BY idtramo ORDER BY instant_utc)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY idtramo ORDER BY instant_utc) AS run FROM marked
+), episodes AS (
+  SELECT idtramo, min(instant_utc) AS s, max(instant_utc) AS l, arg_max_null(nxt, instant_utc) AS e, count(*) AS n
+  FROM runs WHERE hit GROUP BY idtramo, run
+)
+SELECT idtramo, timezone('UTC', s) AS start, timezone('UTC', l) AS last_seen, timezone('UTC', e) AS "end",
+       n AS readings, CASE WHEN e IS NULL THEN NULL ELSE (epoch_us(e) - epoch_us(s)) // 60000000 END AS minutes
+FROM episodes
+"""
+
+
 # Congestion codes of the traffic feed.
 FREE, DENSE, CONGESTED, CLOSED = 0, 1, 2, 3
 
