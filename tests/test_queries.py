@@ -139,6 +139,12 @@ REFERENCE_SQL = {
     "traffic_state_changes": (traffic.traffic_state_changes, traffic.STATE_CHANGES_SQL),
     "congestion_episodes": (traffic.congestion_episodes, traffic.EPISODES_SQL),
     "sensor_gaps": (intensity.sensor_gaps, intensity.GAPS_SQL),
+    "stuck_sensors": (intensity.stuck_sensors, intensity.STUCK_SQL),
+    "intensity_anomalies": (intensity.intensity_anomalies, intensity.ANOMALIES_SQL),
+    "station_empty_full_episodes": (stations.station_empty_full_episodes, stations.EMPTY_FULL_SQL),
+    "network_availability_timeline": (stations.network_availability_timeline, stations.NETWORK_TIMELINE_SQL),
+    "top_busy_stations": (stations.top_busy_stations, stations.TOP_BUSY_SQL),
+    "stale_segments": (traffic.stale_segments, traffic.STALE_SQL),
 }
 
 

@@ -49,7 +49,7 @@ msgs AS (
   WHERE keys_ok AND intensidad IS NOT NULL AND ycoord >= 100000 AND ycoord < 1000000
         AND xcoord >= 0 AND xcoord <= 10000000
 ), readings AS (
-  SELECT punto_medida, modified, arg_max(intensidad, msg_id) AS intensidad,
+  SELECT punto_medida, modified, arg_max_null(intensidad, msg_id) AS intensidad,
          CASE WHEN regexp_full_match(modified,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
               THEN timezone('UTC', CAST(modified AS TIMESTAMPTZ)) END AS event_utc
@@ -95,6 +95,33 @@ FROM ordered WHERE prev IS NOT NULL AND epoch_us(event_utc) - epoch_us(prev) > 3
 """
 
 
+# Reference answer of the stuck-sensor runs, with plain windows over each sensor.
+STUCK_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+, marked AS (
+  SELECT punto_medida, modified, event_utc, intensidad = 0 AS zero,
+         CASE WHEN row_number() OVER w = 1 OR lag(intensidad = 0) OVER w <> (intensidad = 0) THEN 1 ELSE 0 END AS is_start
+  FROM sensor_readings WINDOW w AS (PARTITION BY punto_medida ORDER BY event_utc, modified)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY punto_medida ORDER BY event_utc, modified
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked
+)
+SELECT punto_medida, timezone('UTC', min(event_utc)) AS start, timezone('UTC', max(event_utc)) AS last_seen,
+       count(*) AS readings
+FROM runs WHERE zero GROUP BY punto_medida, run HAVING count(*) >= 12
+"""
+
+# Reference answer of the anomalous readings.
+ANOMALIES_SQL = "WITH " + SENSOR_READINGS_SQL_CTE + """
+, stats AS (
+  SELECT punto_medida, avg(intensidad) AS sensor_mean, stddev_pop(intensidad) AS sensor_std
+  FROM sensor_readings GROUP BY punto_medida HAVING count(*) >= 10 AND stddev_pop(intensidad) > 0
+)
+SELECT r.punto_medida, r.modified, timezone('UTC', r.event_utc) AS event_time, r.intensidad, s.sensor_mean, s.sensor_std
+FROM sensor_readings r JOIN stats s USING (punto_medida)
+WHERE r.intensidad > s.sensor_mean + 3 * s.sensor_std
+"""
+
+
 def reading_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per sensor and source time; republished copies collapse into one."""
     return reading_dedup_full(spark, source_dir).select(*READING_COLUMNS)

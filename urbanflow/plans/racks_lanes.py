@@ -38,7 +38,7 @@ WITH msgs AS (
          CAST(json_extract_string(coords, '$[1]') AS DOUBLE) AS northing
   FROM fields WHERE coords IS NOT NULL
 ), catalog AS (
-  SELECT id, arg_max(plazas, (publish_time, msg_id)) AS plazas, arg_max(tipo, (publish_time, msg_id)) AS tipo
+  SELECT id, arg_max_null(plazas, (publish_time, msg_id)) AS plazas, arg_max_null(tipo, (publish_time, msg_id)) AS tipo
   FROM typed
   WHERE keys_ok AND plazas IS NOT NULL AND coords_ok AND id IS NOT NULL
         AND easting >= 100000 AND easting < 1000000 AND northing >= 0 AND northing <= 10000000

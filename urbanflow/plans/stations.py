@@ -46,8 +46,8 @@ msgs AS (
   WHERE uid IS NOT NULL AND regexp_full_match(ts_text,
         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
 ), observations AS (
-  SELECT uid, instant_utc, arg_max(free_bikes, msg_id) AS free_bikes, arg_max(empty_slots, msg_id) AS empty_slots,
-         arg_max(status, msg_id) AS status
+  SELECT uid, instant_utc, arg_max_null(free_bikes, msg_id) AS free_bikes, arg_max_null(empty_slots, msg_id) AS empty_slots,
+         arg_max_null(status, msg_id) AS status
   FROM timed GROUP BY uid, instant_utc
 )
 """
@@ -101,6 +101,54 @@ FROM runs GROUP BY uid, run
 """
 
 
+# Reference answer of the empty and full episodes of open stations.
+EMPTY_FULL_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, open_obs AS (SELECT * FROM observations WHERE status = 'OPEN'),
+flags AS (
+  SELECT uid, instant_utc, 'empty' AS kind, coalesce(free_bikes = 0, false) AS hit FROM open_obs
+  UNION ALL
+  SELECT uid, instant_utc, 'full' AS kind, coalesce(empty_slots = 0, false) AS hit FROM open_obs
+), marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(hit) OVER w <> hit THEN 1 ELSE 0 END AS is_start,
+         lead(instant_utc) OVER w AS nxt
+  FROM flags WINDOW w AS (PARTITION BY uid, kind ORDER BY instant_utc)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY uid, kind ORDER BY instant_utc) AS run FROM marked
+)
+SELECT uid, kind, timezone('UTC', min(instant_utc)) AS start, timezone('UTC', max(instant_utc)) AS last_seen,
+       timezone('UTC', arg_max_null(nxt, instant_utc)) AS "end", count(*) AS observations
+FROM runs WHERE hit GROUP BY uid, kind, run
+"""
+
+# Reference answer of the ten-minute network timeline.
+NETWORK_TIMELINE_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, latest AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, instant_utc) AS b, uid,
+         arg_max_null(free_bikes, instant_utc) AS fb, arg_max_null(empty_slots, instant_utc) AS es,
+         arg_max_null(status, instant_utc) AS st
+  FROM observations GROUP BY 1, 2
+)
+SELECT timezone('UTC', b) AS bucket, count(*) AS stations, CAST(coalesce(sum(fb), 0) AS BIGINT) AS free_bikes,
+       CAST(coalesce(sum(es), 0) AS BIGINT) AS empty_slots, count(*) FILTER (WHERE st = 'OPEN') AS open_stations
+FROM latest GROUP BY b
+"""
+
+# Reference answer of the daily top ten by bike movements.
+TOP_BUSY_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, pairs AS (
+  SELECT uid, instant_utc, free_bikes - lag(free_bikes) OVER (PARTITION BY uid ORDER BY instant_utc) AS d
+  FROM observations WHERE free_bikes IS NOT NULL
+), daily AS (
+  SELECT CAST(instant_utc AS DATE) AS day, uid, CAST(sum(abs(d)) AS BIGINT) AS movements
+  FROM pairs WHERE d IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY movements DESC, uid) AS INTEGER) AS rank, uid, movements
+  FROM daily
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 

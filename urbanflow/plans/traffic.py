@@ -52,7 +52,7 @@ msgs AS (
   WHERE idtramo IS NOT NULL AND regexp_full_match(modified,
         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
 ), readings AS (
-  SELECT idtramo, instant_utc, arg_max(estado, msg_id) AS estado, arg_max(denominacion, msg_id) AS denominacion,
+  SELECT idtramo, instant_utc, arg_max_null(estado, msg_id) AS estado, arg_max_null(denominacion, msg_id) AS denominacion,
          max(msg_id) AS msg_id
   FROM timed GROUP BY idtramo, instant_utc
 )
@@ -73,7 +73,7 @@ FROM readings GROUP BY idtramo
 TOP_CONGESTED_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
 , per AS (
   SELECT idtramo, count(*) FILTER (WHERE estado = 2) AS congested_readings,
-         arg_max(denominacion, (instant_utc, msg_id)) AS denominacion
+         arg_max_null(denominacion, (instant_utc, msg_id)) AS denominacion
   FROM readings GROUP BY idtramo
 )
 SELECT CAST(row_number() OVER (ORDER BY congested_readings DESC, idtramo) AS INTEGER) AS rank,
@@ -119,6 +119,15 @@ FROM episodes
 """
 
 
+# Reference answer of the silent segments.
+STALE_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + """
+, last AS (SELECT idtramo, max(instant_utc) AS l FROM readings GROUP BY idtramo),
+latest AS (SELECT max(instant_utc) AS f FROM readings)
+SELECT idtramo, timezone('UTC', l) AS last_seen, (epoch_us(f) - epoch_us(l)) // 60000000 AS silent_minutes
+FROM last, latest WHERE epoch_us(f) - epoch_us(l) > 7200000000
+"""
+
+
 # Congestion codes of the traffic feed.
 FREE, DENSE, CONGESTED, CLOSED = 0, 1, 2, 3
 
