@@ -171,3 +171,19 @@ def test_exact_median_matches_brute_force(spark):
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == statistics.median(vals)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    # One key holds nearly all rows over 48 hours; another key has a handful.
+    rows = [("hot", base + dt.timedelta(seconds=30 * i), i) for i in range(5760)]
+    rows += [("cold", base + dt.timedelta(hours=i), i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t timestamp, v int")
+    out = with_neighbours(df, ["k"], ["t"], ["v"]).withColumn("_part", F.spark_partition_id())
+    parts = out.where("k = 'hot'").select("_part").distinct().count()
+    assert parts > 1
+    wrong = out.where("k = 'hot'").where((F.col("prev.v") != F.col("v") - 1) | (F.col("next.v") != F.col("v") + 1))
+    assert wrong.count() == 0
+    assert out.where("prev is null").count() == 2 and out.where("next is null").count() == 2

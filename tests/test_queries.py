@@ -145,6 +145,8 @@ REFERENCE_SQL = {
     "network_availability_timeline": (stations.network_availability_timeline, stations.NETWORK_TIMELINE_SQL),
     "top_busy_stations": (stations.top_busy_stations, stations.TOP_BUSY_SQL),
     "stale_segments": (traffic.stale_segments, traffic.STALE_SQL),
+    "station_dock_gaps": (stations.station_dock_gaps, stations.DOCK_GAPS_SQL),
+    "hourly_dashboard": (maps.hourly_dashboard, maps.HOURLY_DASHBOARD_SQL),
 }
 
 

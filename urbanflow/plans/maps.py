@@ -122,6 +122,37 @@ def map_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return u.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
+def _hourly_dashboard_sql() -> str:
+    from urbanflow.plans.intensity import SENSOR_READINGS_SQL_CTE
+    from urbanflow.plans.stations import STATION_OBSERVATIONS_SQL_CTE
+    from urbanflow.plans.traffic import SEGMENT_READINGS_SQL_CTE
+
+    return f"""
+WITH st AS (
+  SELECT * FROM (WITH {STATION_OBSERVATIONS_SQL_CTE}
+    SELECT timezone('UTC', date_trunc('hour', instant_utc)) AS hour, count(*) AS station_observations,
+           avg(free_bikes) AS avg_free_bikes
+    FROM observations GROUP BY 1)
+), it AS (
+  SELECT * FROM (WITH {SENSOR_READINGS_SQL_CTE}
+    SELECT timezone('UTC', date_trunc('hour', event_utc)) AS hour, sum(intensidad) AS intensity_total
+    FROM sensor_readings GROUP BY 1)
+), tr AS (
+  SELECT * FROM (WITH {SEGMENT_READINGS_SQL_CTE}
+    SELECT timezone('UTC', date_trunc('hour', instant_utc)) AS hour, count(*) AS traffic_readings,
+           count(*) FILTER (WHERE estado = 2) AS congested_readings
+    FROM readings GROUP BY 1)
+)
+SELECT hour, coalesce(station_observations, 0) AS station_observations, avg_free_bikes, intensity_total,
+       coalesce(traffic_readings, 0) AS traffic_readings, coalesce(congested_readings, 0) AS congested_readings
+FROM st FULL JOIN it USING (hour) FULL JOIN tr USING (hour)
+"""
+
+
+# Reference answer of the hourly dashboard, from the three feeds' reference decoders.
+HOURLY_DASHBOARD_SQL = _hourly_dashboard_sql()
+
+
 def hourly_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per UTC hour joining station availability, counted intensity and congestion."""
     st = station_observations(spark, source_dir).groupBy(utc_hour(F.col("instant")).alias("hour")).agg(

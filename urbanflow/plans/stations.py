@@ -32,7 +32,9 @@ msgs AS (
          CAST(json_extract_string(value, '$.free_bikes') AS BIGINT) AS free_bikes,
          CAST(json_extract_string(value, '$.empty_slots') AS BIGINT) AS empty_slots,
          json_extract_string(value, '$.extra.status') AS status,
-         json_extract_string(value, '$.timestamp') AS ts_text
+         json_extract_string(value, '$.timestamp') AS ts_text,
+         json_type(value, '$.extra.slots') AS t_slots,
+         TRY_CAST(json_extract_string(value, '$.extra.slots') AS BIGINT) AS slots
   FROM fields
   WHERE keys_ok AND t_es IN ('BIGINT', 'UBIGINT', 'NULL') AND t_fb IN ('BIGINT', 'UBIGINT', 'NULL')
         AND t_uid IN ('BIGINT', 'UBIGINT', 'NULL')
@@ -149,6 +151,23 @@ SELECT * FROM ranked WHERE rank <= 10
 """
 
 
+# Reference answer of the dock-gap report.
+DOCK_GAPS_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + """
+, g AS (
+  SELECT uid, slots - free_bikes - empty_slots AS gap,
+         CASE WHEN regexp_full_match(ts_text,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN TRY_CAST(ts_text AS TIMESTAMPTZ) END AS inst
+  FROM valid
+  WHERE t_slots IN ('BIGINT', 'UBIGINT') AND slots IS NOT NULL AND free_bikes IS NOT NULL
+        AND empty_slots IS NOT NULL AND status = 'OPEN' AND uid IS NOT NULL
+)
+SELECT uid, count(*) AS messages, count(*) FILTER (WHERE gap > 0) AS short_messages, max(gap) AS max_gap,
+       max(inst) FILTER (WHERE gap > 0) AS last_short
+FROM g GROUP BY uid
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 
