@@ -172,7 +172,7 @@ def intensity_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10
     )
 
 
-def sensors_per_day_approx(spark: SparkSession, source_dir: str, lg_config_k: int = 12) -> DataFrame:
+def sensors_per_day_approx(spark: SparkSession, source_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct sensors per day from an HLL sketch, with exact message counts."""
     m = valid_messages(spark, source_dir, "intensity")
     m = m.withColumn("day", utc_date(iso_instant(F.col("timestamp")))).where(F.col("day").isNotNull())
