@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanflow.plans import ingest, intensity, maps, racks_lanes, stations, traffic
+from urbanflow.streaming import feed_jobs
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +148,9 @@ REFERENCE_SQL = {
     "stale_segments": (traffic.stale_segments, traffic.STALE_SQL),
     "station_dock_gaps": (stations.station_dock_gaps, stations.DOCK_GAPS_SQL),
     "hourly_dashboard": (maps.hourly_dashboard, maps.HOURLY_DASHBOARD_SQL),
+    "lane_length_by_state": (racks_lanes.lane_length_by_state, racks_lanes.LANE_LENGTH_BY_STATE_SQL),
+    "lane_state_history": (racks_lanes.lane_state_history, racks_lanes.LANE_STATE_HISTORY_SQL),
+    "feed_run_counts": (feed_jobs.feed_run_counts, feed_jobs.FEED_RUN_COUNTS_SQL),
 }
 
 

@@ -11,10 +11,10 @@ from urbanflow.operators.sequences import with_runs
 from urbanflow.operators.spatial import pairs_within_planar
 from urbanflow.plans.common import lane_messages, rack_messages
 
-# Reference SQL: the rack catalogue from the raw JSON (validity, numeric capacity,
-# strict numeric positions in UTM range, newest message per rack) summed per kind.
-CAPACITY_BY_KIND_SQL = r"""
-WITH msgs AS (
+# Reference SQL: valid rack messages decoded from the raw JSON (numeric capacity,
+# strict numeric positions in UTM range, one per msg_id).
+RACK_MESSAGES_SQL_CTE = r"""
+msgs AS (
   SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM parking_msgs GROUP BY msg_id
 ), fields AS (
   SELECT msg_id, publish_time,
@@ -37,18 +37,89 @@ WITH msgs AS (
          CAST(json_extract_string(coords, '$[0]') AS DOUBLE) AS easting,
          CAST(json_extract_string(coords, '$[1]') AS DOUBLE) AS northing
   FROM fields WHERE coords IS NOT NULL
-), catalog AS (
-  SELECT id, arg_max_null(plazas, (publish_time, msg_id)) AS plazas, arg_max_null(tipo, (publish_time, msg_id)) AS tipo
-  FROM typed
-  WHERE keys_ok AND plazas IS NOT NULL AND coords_ok AND id IS NOT NULL
+), valid AS (
+  SELECT msg_id, publish_time, id, tipo, plazas FROM typed
+  WHERE keys_ok AND plazas IS NOT NULL AND coords_ok
         AND easting >= 100000 AND easting < 1000000 AND northing >= 0 AND northing <= 10000000
-  GROUP BY id
+)
+"""
+
+# Reference answer of capacity per rack kind, from the newest message of each rack.
+CAPACITY_BY_KIND_SQL = "WITH " + RACK_MESSAGES_SQL_CTE + r"""
+, catalog AS (
+  SELECT id, arg_max_null(plazas, (publish_time, msg_id)) AS plazas, arg_max_null(tipo, (publish_time, msg_id)) AS tipo
+  FROM valid WHERE id IS NOT NULL GROUP BY id
 ), kinds AS (
   SELECT NULLIF(upper(regexp_replace(tipo, '^\s+|\s+$', '', 'g')), '') AS kind, plazas FROM catalog
 )
 SELECT kind, count(*) AS racks, sum(plazas) AS plazas, avg(plazas) AS avg_plazas FROM kinds GROUP BY kind
 """
 
+# Reference SQL: valid lane messages decoded from the raw JSON (state coercion,
+# LineString of numeric vertices, one per msg_id) with their planar length.
+LANE_MESSAGES_SQL_CTE = r"""
+msgs AS (
+  SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM lane_msgs GROUP BY msg_id
+), fields AS (
+  SELECT msg_id, publish_time,
+         CASE WHEN json_type(value, '$.properties.id') = 'VARCHAR'
+              THEN json_extract_string(value, '$.properties.id') END AS lane_id,
+         json_type(value, '$.properties.estado') AS t_e, json_extract_string(value, '$.properties.estado') AS s_e,
+         json_extract_string(value, '$.geometry.type') AS geotype,
+         json_extract(value, '$.geometry.coordinates') AS coords
+  FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), coded AS (
+  SELECT *,
+         CASE WHEN t_e IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_e AS BIGINT)
+              WHEN t_e = 'VARCHAR' AND regexp_full_match(s_e, '[0-9]+') THEN TRY_CAST(s_e AS BIGINT)
+              WHEN t_e = 'VARCHAR' THEN 0
+              WHEN t_e = 'NULL' THEN NULL
+              ELSE 0 END AS estado
+  FROM fields WHERE t_e IS NOT NULL
+), valid AS (
+  SELECT msg_id, publish_time, lane_id, estado, CAST(coords AS DOUBLE[][]) AS line FROM coded
+  WHERE estado IS NOT NULL AND geotype = 'LineString' AND json_type(coords) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(coords, '$[*]'), lambda v:
+              json_type(v) = 'ARRAY' AND json_array_length(v) >= 2
+              AND list_bool_and(list_transform(json_extract(v, '$[*]'),
+                                               lambda e: json_type(e) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))))), true)
+), measured AS (
+  SELECT *, coalesce(list_sum(list_transform(range(1, len(line)),
+              lambda i: sqrt(pow(line[i + 1][1] - line[i][1], 2) + pow(line[i + 1][2] - line[i][2], 2)))), 0.0)
+              AS length_m
+  FROM valid
+)
+"""
+
+# Reference answer of lane kilometres per state code.
+LANE_LENGTH_BY_STATE_SQL = "WITH " + LANE_MESSAGES_SQL_CTE + """
+, catalog AS (
+  SELECT lane_id, arg_max_null(estado, (publish_time, msg_id)) AS estado,
+         arg_max_null(length_m, (publish_time, msg_id)) AS length_m
+  FROM measured WHERE lane_id IS NOT NULL GROUP BY lane_id
+)
+SELECT estado, count(*) AS lanes, sum(length_m) / 1000.0 AS total_km,
+       arg_min(lane_id, (-length_m, lane_id)) AS longest_lane
+FROM catalog GROUP BY estado
+"""
+
+# Reference answer of the lane state periods, with plain windows over each lane.
+LANE_STATE_HISTORY_SQL = "WITH " + LANE_MESSAGES_SQL_CTE + """
+, marked AS (
+  SELECT lane_id, publish_time, msg_id, estado,
+         CASE WHEN row_number() OVER w = 1 OR lag(estado) OVER w <> estado THEN 1 ELSE 0 END AS is_start
+  FROM valid WHERE lane_id IS NOT NULL WINDOW w AS (PARTITION BY lane_id ORDER BY publish_time, msg_id)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY lane_id ORDER BY publish_time, msg_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked
+), periods AS (
+  SELECT lane_id, run, any_value(estado) AS estado, min(publish_time) AS valid_from, count(*) AS messages
+  FROM runs GROUP BY lane_id, run
+)
+SELECT lane_id, estado, valid_from, lead(valid_from) OVER (PARTITION BY lane_id ORDER BY run) AS valid_to, messages
+FROM periods
+"""
+
 
 RACK_VALUES = ["plazas", "tipo", "easting", "northing", "latitude", "longitude"]
 RACK_COLUMNS = ["id", *RACK_VALUES, "first_seen", "last_seen", "messages"]
