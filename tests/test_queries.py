@@ -151,6 +151,10 @@ REFERENCE_SQL = {
     "lane_length_by_state": (racks_lanes.lane_length_by_state, racks_lanes.LANE_LENGTH_BY_STATE_SQL),
     "lane_state_history": (racks_lanes.lane_state_history, racks_lanes.LANE_STATE_HISTORY_SQL),
     "feed_run_counts": (feed_jobs.feed_run_counts, feed_jobs.FEED_RUN_COUNTS_SQL),
+    "source_times": (ingest.source_times, ingest.SOURCE_TIMES_SQL),
+    "late_messages": (ingest.late_messages, ingest.LATE_MESSAGES_SQL),
+    "station_latest_state": (stations.station_latest_state, stations.LATEST_STATE_SQL),
+    "rack_history": (racks_lanes.rack_history, racks_lanes.RACK_HISTORY_SQL),
 }
 
 

@@ -219,6 +219,46 @@ def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 SOURCE_TIME_FIELD = {"stations": "timestamp", "traffic": "modified", "intensity": "timestamp"}
 
 
+def _source_times_sql() -> str:
+    from urbanflow.plans.intensity import SENSOR_READINGS_SQL_CTE
+    from urbanflow.plans.stations import STATION_OBSERVATIONS_SQL_CTE
+    from urbanflow.plans.traffic import SEGMENT_READINGS_SQL_CTE
+
+    iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})"
+    return f"""
+WITH texts AS (
+  SELECT 'stations' AS feed, msg_id, publish_time, ts_text AS source_text
+    FROM (WITH {STATION_OBSERVATIONS_SQL_CTE} SELECT * FROM valid)
+  UNION ALL SELECT 'traffic', msg_id, publish_time, modified FROM (WITH {SEGMENT_READINGS_SQL_CTE} SELECT * FROM valid)
+  UNION ALL SELECT 'intensity', msg_id, publish_time, modified FROM (WITH {SENSOR_READINGS_SQL_CTE} SELECT * FROM valid)
+), parsed AS (
+  SELECT *, regexp_full_match(source_text, '{iso}') AS ok FROM texts
+)
+SELECT feed, msg_id, source_text, publish_time,
+       CASE WHEN ok THEN TRY_CAST(source_text AS TIMESTAMPTZ) END AS source_time,
+       CASE WHEN NOT ok OR ok IS NULL THEN NULL
+            WHEN source_text LIKE '%Z' THEN 0
+            ELSE CAST((CASE WHEN substr(source_text, -6, 1) = '-' THEN -1 ELSE 1 END)
+                      * (CAST(substr(source_text, -5, 2) AS INTEGER) * 60 + CAST(substr(source_text, -2, 2) AS INTEGER))
+                      AS INTEGER) END AS offset_minutes
+FROM parsed
+"""
+
+
+_SOURCE_TIMES_BASE_SQL = _source_times_sql()
+
+# Reference answer of the parsed source times.
+SOURCE_TIMES_SQL = f"SELECT feed, msg_id, source_text, source_time, offset_minutes FROM ({_SOURCE_TIMES_BASE_SQL})"
+
+# Reference answer of the late messages.
+LATE_MESSAGES_SQL = f"""
+SELECT feed, msg_id, source_time, publish_time, lag_seconds FROM (
+  SELECT *, CAST(trunc((epoch_us(publish_time) - epoch_us(source_time)) / 1000000.0) AS BIGINT) AS lag_seconds
+  FROM ({_SOURCE_TIMES_BASE_SQL}) WHERE source_time IS NOT NULL
+) WHERE lag_seconds > 3600
+"""
+
+
 def source_times_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source times with ``publish_time`` kept, for the lateness views."""
     parts = []

@@ -20,9 +20,9 @@ READING_COLUMNS = ["punto_medida", "modified", "event_time", "intensidad", "ycoo
 # readings (largest msg_id wins) and restricted to the readings the analytics use.
 SENSOR_READINGS_SQL_CTE = r"""
 msgs AS (
-  SELECT msg_id, any_value(value) AS value FROM intensity_msgs GROUP BY msg_id
+  SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM intensity_msgs GROUP BY msg_id
 ), fields AS (
-  SELECT msg_id,
+  SELECT msg_id, publish_time,
          json_extract_string(value, '$.punto_medida') AS punto_medida,
          json_extract_string(value, '$.modified') AS modified,
          json_type(value, '$.intensidad') AS t_i, json_extract_string(value, '$.intensidad') AS s_i,
@@ -33,7 +33,7 @@ msgs AS (
   FROM msgs
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 ), typed AS (
-  SELECT msg_id, punto_medida, modified, keys_ok,
+  SELECT msg_id, publish_time, punto_medida, modified, keys_ok,
          CASE WHEN t_i IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(s_i AS DOUBLE)
               WHEN t_i = 'VARCHAR' AND regexp_full_match(s_i, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN CAST(s_i AS DOUBLE) END AS intensidad,

@@ -55,6 +55,26 @@ CAPACITY_BY_KIND_SQL = "WITH " + RACK_MESSAGES_SQL_CTE + r"""
 SELECT kind, count(*) AS racks, sum(plazas) AS plazas, avg(plazas) AS avg_plazas FROM kinds GROUP BY kind
 """
 
+# Reference answer of the rack versions, with plain windows over each rack.
+RACK_HISTORY_SQL = "WITH " + RACK_MESSAGES_SQL_CTE + """
+, marked AS (
+  SELECT id, publish_time, msg_id, plazas, tipo,
+         CASE WHEN row_number() OVER w = 1 OR lag(plazas) OVER w IS DISTINCT FROM plazas
+                   OR lag(tipo) OVER w IS DISTINCT FROM tipo THEN 1 ELSE 0 END AS is_start
+  FROM valid WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY publish_time, msg_id)
+), runs AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY id ORDER BY publish_time, msg_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked
+), versions AS (
+  SELECT id, run, min(publish_time) AS valid_from, arg_min(plazas, (publish_time, msg_id)) AS plazas,
+         arg_min_null(tipo, (publish_time, msg_id)) AS tipo
+  FROM runs GROUP BY id, run
+)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY run) AS valid_to, plazas, tipo,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY run) IS NULL AS is_current
+FROM versions
+"""
+
 # Reference SQL: valid lane messages decoded from the raw JSON (state coercion,
 # LineString of numeric vertices, one per msg_id) with their planar length.
 LANE_MESSAGES_SQL_CTE = r"""

@@ -15,9 +15,9 @@ from urbanflow.plans.common import station_messages, station_observations
 # per msg_id, ISO-8601 instant, largest msg_id per uid and instant).
 STATION_OBSERVATIONS_SQL_CTE = r"""
 msgs AS (
-  SELECT msg_id, any_value(value) AS value FROM station_msgs GROUP BY msg_id
+  SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM station_msgs GROUP BY msg_id
 ), fields AS (
-  SELECT msg_id, value,
+  SELECT msg_id, publish_time, value,
          json_type(value, '$.empty_slots') AS t_es, json_type(value, '$.free_bikes') AS t_fb,
          json_type(value, '$.extra.uid') AS t_uid, json_type(value, '$.latitude') AS t_lat,
          json_type(value, '$.longitude') AS t_lon, json_type(value, '$.extra.banking') AS t_bk,
@@ -27,7 +27,11 @@ msgs AS (
            AND json_type(value, '$.extra.status') IS NOT NULL AS keys_ok
   FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 ), valid AS (
-  SELECT msg_id,
+  SELECT msg_id, publish_time,
+         json_extract_string(value, '$.id') AS id, json_extract_string(value, '$.name') AS name,
+         json_extract_string(value, '$.extra.address') AS address,
+         CAST(json_extract_string(value, '$.latitude') AS DOUBLE) AS latitude,
+         CAST(json_extract_string(value, '$.longitude') AS DOUBLE) AS longitude,
          CAST(json_extract_string(value, '$.extra.uid') AS BIGINT) AS uid,
          CAST(json_extract_string(value, '$.free_bikes') AS BIGINT) AS free_bikes,
          CAST(json_extract_string(value, '$.empty_slots') AS BIGINT) AS empty_slots,
@@ -168,6 +172,24 @@ FROM g GROUP BY uid
 """
 
 
+# Reference answer of the current state per station.
+LATEST_STATE_SQL = "WITH " + STATION_OBSERVATIONS_SQL_CTE + r"""
+, stamped AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN TRY_CAST(ts_text AS TIMESTAMPTZ) END AS inst
+  FROM valid WHERE uid IS NOT NULL
+)
+SELECT uid,
+       arg_max_null(id, (inst, msg_id)) AS id, arg_max_null(name, (inst, msg_id)) AS name,
+       arg_max_null(address, (inst, msg_id)) AS address, arg_max_null(status, (inst, msg_id)) AS status,
+       arg_max_null(free_bikes, (inst, msg_id)) AS free_bikes, arg_max_null(empty_slots, (inst, msg_id)) AS empty_slots,
+       arg_max_null(latitude, (inst, msg_id)) AS latitude, arg_max_null(longitude, (inst, msg_id)) AS longitude,
+       arg_max_null(inst, (inst, msg_id)) AS observed_at, count(*) AS updates
+FROM stamped GROUP BY uid
+"""
+
+
 LATEST_VALUES = ["id", "name", "address", "status", "free_bikes", "empty_slots", "latitude", "longitude"]
 LATEST_COLUMNS = ["uid", *LATEST_VALUES, "observed_at", "updates"]
 

@@ -15,9 +15,9 @@ from urbanflow.plans.common import segment_readings, traffic_messages
 # coordinate text, state coercion, one per msg_id, largest msg_id per segment and instant).
 SEGMENT_READINGS_SQL_CTE = r"""
 msgs AS (
-  SELECT msg_id, any_value(value) AS value FROM traffic_msgs GROUP BY msg_id
+  SELECT msg_id, any_value(publish_time) AS publish_time, any_value(value) AS value FROM traffic_msgs GROUP BY msg_id
 ), fields AS (
-  SELECT msg_id,
+  SELECT msg_id, publish_time,
          json_extract_string(value, '$.idtramo') AS idtramo,
          json_extract_string(value, '$.denominacion') AS denominacion,
          json_extract_string(value, '$.modified') AS modified,
@@ -35,7 +35,7 @@ msgs AS (
               ELSE 0 END AS estado
   FROM fields
 ), valid AS (
-  SELECT msg_id, idtramo, denominacion, modified, estado FROM coded
+  SELECT msg_id, publish_time, idtramo, denominacion, modified, estado FROM coded
   WHERE keys_ok AND estado IS NOT NULL AND t_c = 'VARCHAR' AND json_valid(c) AND json_type(c) = 'ARRAY'
         AND json_array_length(c) > 0
         AND list_bool_and(list_transform(json_extract(c, '$[*]'), lambda v:
