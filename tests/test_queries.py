@@ -155,6 +155,8 @@ REFERENCE_SQL = {
     "late_messages": (ingest.late_messages, ingest.LATE_MESSAGES_SQL),
     "station_latest_state": (stations.station_latest_state, stations.LATEST_STATE_SQL),
     "rack_history": (racks_lanes.rack_history, racks_lanes.RACK_HISTORY_SQL),
+    "segment_lengths": (traffic.segment_lengths, traffic.SEGMENT_LENGTHS_SQL),
+    "congested_length_timeline": (traffic.congested_length_timeline, traffic.CONGESTED_LENGTH_SQL),
 }
 
 

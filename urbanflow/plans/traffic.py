@@ -35,7 +35,7 @@ msgs AS (
               ELSE 0 END AS estado
   FROM fields
 ), valid AS (
-  SELECT msg_id, publish_time, idtramo, denominacion, modified, estado FROM coded
+  SELECT msg_id, publish_time, idtramo, denominacion, modified, estado, c FROM coded
   WHERE keys_ok AND estado IS NOT NULL AND t_c = 'VARCHAR' AND json_valid(c) AND json_type(c) = 'ARRAY'
         AND json_array_length(c) > 0
         AND list_bool_and(list_transform(json_extract(c, '$[*]'), lambda v:
@@ -53,7 +53,7 @@ msgs AS (
         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
 ), readings AS (
   SELECT idtramo, instant_utc, arg_max_null(estado, msg_id) AS estado, arg_max_null(denominacion, msg_id) AS denominacion,
-         max(msg_id) AS msg_id
+         arg_max_null(c, msg_id) AS c, max(msg_id) AS msg_id
   FROM timed GROUP BY idtramo, instant_utc
 )
 """
@@ -128,6 +128,32 @@ FROM last, latest WHERE epoch_us(f) - epoch_us(l) > 7200000000
 """
 
 
+# Planar length of a reading's coordinate text, in SQL (first two ordinates of each vertex).
+_SQL_LINE_LENGTH = """coalesce(list_sum(list_transform(range(1, len(CAST(c::JSON AS DOUBLE[][]))),
+    lambda i: sqrt(pow(CAST(c::JSON AS DOUBLE[][])[i + 1][1] - CAST(c::JSON AS DOUBLE[][])[i][1], 2)
+                 + pow(CAST(c::JSON AS DOUBLE[][])[i + 1][2] - CAST(c::JSON AS DOUBLE[][])[i][2], 2)))), 0.0)"""
+
+# Reference answer of the segment lengths from each segment's newest reading.
+SEGMENT_LENGTHS_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + f"""
+, newest AS (SELECT idtramo, arg_max_null(c, (instant_utc, msg_id)) AS c FROM readings GROUP BY idtramo)
+SELECT idtramo, CAST(len(CAST(c::JSON AS DOUBLE[][])) AS INTEGER) AS vertices, {_SQL_LINE_LENGTH} AS length_m
+FROM newest
+"""
+
+# Reference answer of the fifteen-minute congested-length timeline.
+CONGESTED_LENGTH_SQL = "WITH " + SEGMENT_READINGS_SQL_CTE + f"""
+, latest AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, instant_utc) AS b, idtramo,
+         arg_max_null(estado, instant_utc) AS estado, arg_max_null(c, instant_utc) AS c
+  FROM readings GROUP BY 1, 2
+)
+SELECT timezone('UTC', b) AS bucket, count(*) AS segments,
+       count(*) FILTER (WHERE estado IN (2, 3)) AS congested_segments,
+       coalesce(sum(CASE WHEN estado IN (2, 3) THEN {_SQL_LINE_LENGTH} END), 0.0) AS congested_length_m
+FROM latest GROUP BY b
+"""
+
+
 # Congestion codes of the traffic feed.
 FREE, DENSE, CONGESTED, CLOSED = 0, 1, 2, 3
 
