@@ -12,10 +12,11 @@ Keys must be non-null; callers drop rows with null keys first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanflow.session import work_dir
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -42,12 +43,10 @@ def with_neighbours(
     row = F.struct(*[F.col(c) for c in fields])
     ordering = F.struct(*[F.col(c) for c in order])
     # The rows are read by the window and again by the join with the bucket
-    # summaries; persisting them once keeps the upstream decode from running twice.
-    base = (
-        df.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds))
-        .withColumn("_row", row)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # summaries; checkpointing them once into the shared checkpoint folder keeps the
+    # upstream decode from running twice and survives the loss of an executor.
+    work_dir(df.sparkSession)
+    base = df.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds)).withColumn("_row", row).checkpoint()
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = base.withColumn("_lprev", F.lag("_row").over(w)).withColumn("_lnext", F.lead("_row").over(w))
     edges = local.groupBy(*keys, "_bucket").agg(
