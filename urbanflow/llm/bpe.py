@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a hierarchical-bitmap queue of merge ranks.
 
 Encoding a piece keeps its parts in a linked list.  Every neighbouring pair that the
-vocabulary can merge waits in the bucket of its merge rank; a bitmap of three levels
-marks the buckets in use, so the lowest rank is found by three find-first-set steps.
+vocabulary can merge waits in the bucket of its merge rank; a bitmap of two levels marks
+the buckets in use, so the lowest rank is found by two find-first-set steps.
 Entries that a neighbouring merge has made stale are skipped when their turn comes.
 The cost per merge does not depend on the piece's length, which suits very long pieces.
 """
@@ -10,6 +10,7 @@ The cost per merge does not depend on the piece's length, which suits very long
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -20,52 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.llm.pretokens import PieceTable, pretokens
+from urbanflow.llm.common import slices
+from urbanflow.llm.pretokens import SPLIT_PATTERN, PieceTable, encodings, pretokens
 
-# Split pattern that belongs to the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-_BITS = 64
-
-
-class RankQueue:
-    """Positions waiting by merge rank; ``pop`` returns the leftmost one of the lowest rank."""
-
-    def __init__(self, n_ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._low = [0] * (n_ranks // _BITS + 1)
-        self._mid = [0] * (len(self._low) // _BITS + 1)
-        self._top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        word, group = rank // _BITS, rank // _BITS**2
-        self._low[word] |= 1 << rank % _BITS
-        self._mid[group] |= 1 << word % _BITS
-        self._top |= 1 << group
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self._top:
-            return None
-        group = (self._top & -self._top).bit_length() - 1
-        bits = self._mid[group]
-        word = group * _BITS + (bits & -bits).bit_length() - 1
-        bits = self._low[word]
-        rank = word * _BITS + (bits & -bits).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._low[word] &= bits - 1
-            if not self._low[word]:
-                self._mid[group] &= ~(1 << word % _BITS)
-                if not self._mid[group]:
-                    self._top &= ~(1 << group)
-        return rank, position
+# Ranks under one bit of the upper level.
+_GROUP = 256
 
 
 class BytePairEncoder:
@@ -74,42 +34,59 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._split = regex.compile(split_pattern).findall
-        self._queue = RankQueue(max(ranks.values(), default=0) + 1)
+        # The queue is empty between pieces.  Ranks whose bucket is in use, by group, below ``top``.
+        self._low = [0] * (max(ranks.values(), default=0) // _GROUP + 1)
+        self._buckets: dict[int, list[int]] = {}
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern: lowest rank first, leftmost among equals."""
-        ranks, queue = self._ranks, self._queue
-        if piece in ranks:
-            return [ranks[piece]]
+        rank_of, low, buckets = self._ranks.get, self._low, self._buckets
+        if (rank := rank_of(piece)) is not None:
+            return [rank]
         size = len(piece)
         after = list(range(1, size + 1))  # start of the next part, by start of this one
         before = list(range(-1, size))
-        waiting: list[int | None] = [None] * size  # rank at which a part merges with the next
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
-        while (entry := queue.pop()) is not None:
-            rank, i = entry
-            if waiting[i] != rank:
-                continue  # stale: a neighbour has merged since
-            gone = after[i]
+        waiting = [rank_of(piece[i : i + 2]) for i in range(size - 1)]  # rank at which a part merges with the next
+        waiting.append(None)
+        changed, top = range(size - 1), 0
+        while True:
+            for i in changed:
+                if (rank := waiting[i]) is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], i)
+                    else:
+                        buckets[rank] = [i]
+                        low[rank // _GROUP] |= 1 << rank % _GROUP
+                        top |= 1 << rank // _GROUP
+            while top:
+                group = (top & -top).bit_length() - 1
+                bits = low[group]
+                rank = group * _GROUP + (bits & -bits).bit_length() - 1
+                bucket = buckets[rank]
+                i = heappop(bucket)
+                if not bucket:
+                    del buckets[rank]
+                    low[group] = bits = bits & (bits - 1)
+                    if not bits:
+                        top &= top - 1
+                if waiting[i] == rank:
+                    break  # others are stale: a neighbour has merged since
+            else:
+                break
+            gone, left = after[i], before[i]
             end = after[i] = after[gone]
-            waiting[gone] = None
+            waiting[gone] = waiting[i] = None
+            changed = []
             if end < size:
                 before[end] = i
-            for left, right in ((i, end), (before[i], i)):
-                if left < 0:
-                    continue
-                new = ranks.get(piece[left : after[right]]) if right < size else None
-                if new != waiting[left]:
-                    waiting[left] = new
-                    if new is not None:
-                        queue.push(new, left)
+                waiting[i] = rank_of(piece[i : after[end]])
+                changed.append(i)
+            if left >= 0:
+                waiting[left] = rank_of(piece[left:end])
+                changed.append(left)
         ids, i = [], 0
         while i < size:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(self._ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
@@ -125,13 +102,7 @@ def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _encodings(vocabulary: bytes, split_pattern: str) -> PieceTable:
     encoder = BytePairEncoder(parse_ranks(vocabulary), split_pattern)
-    pieces = PieceTable(encoder.encode_piece)
-    parts = regex.compile(split_pattern).findall
-
-    def encode(pretoken: str) -> bytes:
-        return np.array([i for part in parts(pretoken) for i in pieces[part.encode()]], np.int32).tobytes()
-
-    return PieceTable(encode)
+    return encodings(lambda piece: array("i", encoder.encode_piece(piece.encode())).tobytes(), b"".join, split_pattern)
 
 
 @lru_cache(maxsize=1)
@@ -142,7 +113,7 @@ def _byte_strings(vocabulary: bytes) -> dict[int, bytes]:
 def _encoder(vocabulary: Broadcast, split_pattern: str):
     def encode(batches):
         table = _encodings(vocabulary.value, split_pattern)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(batch.num_columns - 1).to_pylist()
             ids = [b"".join(map(table.__getitem__, pretokens(text))) if text else b"" for text in texts]
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int32)
@@ -158,7 +129,7 @@ def _encoder(vocabulary: Broadcast, split_pattern: str):
 def _decoder(vocabulary: Broadcast):
     def decode(batches):
         token = _byte_strings(vocabulary.value).__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(batch.num_columns - 1)
             ids, ends = column.values.to_numpy(), column.offsets.to_pylist()
             texts = [b"".join(map(token, ids[start:end].tolist())) if valid else None

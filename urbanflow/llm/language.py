@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanflow.llm.common import slices
+
 UNKNOWN = "und"
 
 _LONGEST_GRAM = 3
@@ -51,7 +53,7 @@ def features(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _document_frequencies(batches):
     seen = np.zeros(_BUCKETS, np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         for text in batch.column("text").to_pylist():
             seen += gram_counts(text) > 0
     used = np.flatnonzero(seen)
@@ -60,7 +62,7 @@ def _document_frequencies(batches):
 
 def _featurizer(idf: Broadcast):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             pairs = [features(text, idf.value) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array([p[0] for p in pairs], pa.list_(pa.int32())),
@@ -170,7 +172,7 @@ def train(labelled: DataFrame, sample_docs: int = 3000, passes: int = 3) -> Lang
 
 def _predictor(model: Broadcast):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.value.predict(text) for text in batch.column("_text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
@@ -194,7 +196,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel, min_score: float
     """The rows of ``docs`` whose language the model tells with a probability of ``min_score`` or more."""
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [known.value.predict(text) for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score in found], pa.bool_()))
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import SPACES, new_folder, written
+from urbanflow.llm.common import SPACES, new_folder, slices, written
 
 _SPACES = SPACES.encode()
 
@@ -29,7 +29,7 @@ def line_key(line: str) -> bytes:
 
 def _long_lines(min_chars: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             ids, numbers, hashes = [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("_text").to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):

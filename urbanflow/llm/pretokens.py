@@ -8,7 +8,12 @@ stretch once and looking up the rest is many times faster than encoding whole te
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+
+import regex
+
+# Split pattern that belongs to the public 50k byte-level vocabularies.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
@@ -43,3 +48,21 @@ class PieceTable(dict):
                 self.clear()
             self[piece] = value
         return value
+
+
+def encodings(encode: Callable[[str], object], join: Callable[[Iterable], object], split_pattern: str = SPLIT_PATTERN,
+              special: Iterable[str] = ()) -> PieceTable:
+    """Encodings of pretokens, put together by ``join`` from those of their parts.
+
+    ``encode`` sees each match of the split pattern once while it is remembered.  Pretokens
+    with a ``special`` string are handed to it whole.
+    """
+    parts, special = regex.compile(split_pattern).findall, tuple(special)
+    pieces = PieceTable(encode)
+
+    def encode_pretoken(pretoken: str):
+        if any(s in pretoken for s in special):
+            return encode(pretoken)
+        return join(map(pieces.__getitem__, parts(pretoken)))
+
+    return PieceTable(encode_pretoken, limit=1 << 18)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import SPACES, written
+from urbanflow.llm.common import SPACES, slices, written
 
 _SPACES = SPACES.encode()
 _SYMBOLS = b"#*$%&|<>"
@@ -59,7 +59,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int, int]:
 
 
 def _counter(batches):
-    for batch in batches:
+    for batch in slices(batches):
         rows = [text_counts(text) if text else (0,) * 6 for text in batch.column("_text").to_pylist()]
         columns = np.array(rows, np.int64).reshape(len(rows), 6).T
         names = [c.split()[0] for c in _COUNTS.split(", ")]
@@ -92,7 +92,7 @@ def _inverter(core_share: float):
     floor = np.diag([_LEAST_SPREAD[a] ** 2 for a in _AXES])
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             means = np.array(batch.column("means").to_pylist(), float).reshape(-1, axes)
             products = np.array(batch.column("products").to_pylist(), float).reshape(-1, axes, axes)
             covariance = products - means[:, :, None] * means[:, None, :]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import written
+from urbanflow.llm.common import slices, written
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -65,7 +65,7 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def _finder(batches):
-    for batch in batches:
+    for batch in slices(batches):
         spans, candidates = [], []
         for text in batch.column("_text").to_pylist():
             found = find_candidates(text) if text else []

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import written
+from urbanflow.llm.common import slices, written
 from urbanflow.operators.components import connected_components
 
 _BITS = 64
@@ -53,7 +53,7 @@ def fingerprint(text: str, shingle: int) -> int:
 
 def _fingerprinter(shingle: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             prints = [fingerprint(text, shingle) if text else 0 for text in batch.column("_text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.array(prints, np.uint64).view(np.int64))],
@@ -90,7 +90,7 @@ def _forest(distance: int):
     """Links of a spanning forest of each group, where a link is at most ``distance`` bits."""
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             a, b = [], []
             column = batch.column("members")
             prints = column.values.field("fingerprint").to_numpy().view(np.uint64)
@@ -121,7 +121,7 @@ def _midpoints(distance: int):
                      np.uint64)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             prints = batch.column("fingerprint").to_numpy().view(np.uint64)
             for node, own in zip(batch.column("node").to_pylist(), prints):
                 yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanflow.llm.common import slices
 from urbanflow.llm.pretokens import PieceTable, pretokens
 
 
@@ -40,7 +41,7 @@ def read_vocabulary(path: str) -> str:
 def _counter(tokenizer_json: Broadcast):
     def count(batches):
         pieces = _piece_counts(tokenizer_json.value)
-        for batch in batches:
+        for batch in slices(batches):
             totals = []
             for text in batch.column("_text").to_pylist():
                 frequencies = Counter(pretokens(text)) if text else {}

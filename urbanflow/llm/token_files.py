@@ -13,6 +13,7 @@ and ``blocks`` holds whole documents in ascending ``doc_id``, ordered by ``shard
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import written
+from urbanflow.llm.common import slices, written
 from urbanflow.llm.pretokens import PieceTable, pretokens
 from urbanflow.llm.token_counts import read_vocabulary
 
@@ -53,53 +54,39 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _encodings(tokenizer_json: str) -> PieceTable:
+def _encodings(tokenizer_json: str, id_type: str) -> PieceTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceTable(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+    return PieceTable(lambda piece: array(id_type, tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
 
 
-def _encoder(tokenizer_json: Broadcast, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
+def _encoder(tokenizer_json: Broadcast, end_id: int, id_type: str):
+    end = array(id_type, [end_id]).tobytes()
 
     def encode(batches):
-        for batch in batches:
-            ids = _encodings(tokenizer_json.value).__getitem__
-            control, data, sizes = [], [], []
-            for text in batch.column("_text").to_pylist():
-                own = np.frombuffer(b"".join(map(ids, pretokens(text or ""))) + end, "<u4")
-                packed = pack(own)
-                control.append(packed[0])
-                data.append(packed[1])
-                sizes.append(len(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                names=["doc_id", "size", "control", "data"],
-            )
+        ids = _encodings(tokenizer_json.value, id_type).__getitem__
+        for batch in slices(batches):
+            values = [b"".join(map(ids, pretokens(text or ""))) + end for text in batch.column("_text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.binary())], names=["doc_id", "ids"])
 
     return encode
 
 
-def _values(batch: pa.RecordBatch):
-    """The values of each row of ``size``, ``control`` and ``data``."""
-    return map(unpack, *(batch.column(c).to_pylist() for c in ("control", "data", "size")))
+def _counter(id_type: str, vocabulary_size: int):
+    def count(batches):
+        counts = np.zeros(vocabulary_size, np.int64)
+        for batch in slices(batches):
+            counts += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), id_type), minlength=vocabulary_size)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token_id", "n"])
 
+    return count
 
-def _frequencies(batches):
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in _values(batch):
-            own = np.bincount(ids, minlength=len(counts))
-            own[: len(counts)] += counts
-            counts = own
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token_id", "n"])
 
-
-def _blocks(ranks: Broadcast, block_tokens: int):
+def _blocks(ranks: Broadcast, id_type: str, block_tokens: int):
     """Groups of whole documents with their ids replaced by ranks."""
 
     def block(shard, number, ids, values):
@@ -112,8 +99,9 @@ def _blocks(ranks: Broadcast, block_tokens: int):
 
     def run(batches):
         shard, number, ids, values, held = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), _values(batch)):
+        for batch in slices(batches):
+            for doc_id, ids_of_doc in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                own = np.frombuffer(ids_of_doc, id_type)
                 if ids and held + len(own) > block_tokens:
                     yield block(shard, number, ids, values)
                     number, ids, values, held = number + 1, [], [], 0
@@ -126,6 +114,13 @@ def _blocks(ranks: Broadcast, block_tokens: int):
     return run
 
 
+def _vocabulary_size(tokenizer_json: str) -> int:
+    """One more than the largest id, added tokens included."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True).values(), default=0) + 1
+
+
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, block_tokens: int = 1 << 20) -> None:
     """Encode every text, end each with ``end_id``, and write them to ``folder`` in ascending ``doc_id``.
 
@@ -135,25 +130,26 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     ``block_tokens`` ids unless a single document has more.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path))
+    vocabulary = read_vocabulary(tokenizer_path)
+    size = max(_vocabulary_size(vocabulary), end_id + 1)
+    id_type = "H" if size <= 1 << 16 else "I"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("_text"))
-    encoded = written(
-        rows.mapInArrow(_encoder(vocabulary, end_id), "doc_id long, size int, control binary, data binary"), "encoded"
-    )
-    counted = encoded.select("size", "control", "data").mapInArrow(_frequencies, "token_id long, n long")
+    encode = _encoder(spark.sparkContext.broadcast(vocabulary), end_id, id_type)
+    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary"), "encoded")
+    counted = encoded.select("ids").mapInArrow(_counter(id_type, size), "token_id long, n long")
     order = counted.groupBy("token_id").agg(F.sum("n").alias("n")).toPandas().sort_values(["n", "token_id"], ascending=[False, True])
     ids = order["token_id"].to_numpy(np.int64)
-    ranks = np.zeros(ids.max(initial=0) + 1, np.uint32)
+    ranks = np.zeros(size, np.uint32)
     ranks[ids] = np.arange(len(ids))
     table = [(rank, token_id) for rank, token_id in enumerate(ids.tolist())]
     spark.createDataFrame(table, "rank int, token_id long").coalesce(1).write.parquet(f"{folder}/vocabulary")
     in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    in_order.mapInArrow(_blocks(spark.sparkContext.broadcast(ranks), block_tokens), _BLOCKS).write.parquet(f"{folder}/blocks")
+    in_order.mapInArrow(_blocks(spark.sparkContext.broadcast(ranks), id_type, block_tokens), _BLOCKS).write.option("compression", "zstd").parquet(f"{folder}/blocks")
 
 
 def _reader(token_ids: Broadcast):
     def read(batches):
-        for batch in batches:
+        for batch in slices(batches):
             for shard, block, doc_ids, sizes, control, data in zip(*(c.to_pylist() for c in batch.columns)):
                 values = token_ids.value[unpack(control, data, sum(sizes))]
                 ends = np.cumsum(sizes)
@@ -195,7 +191,7 @@ def crc32(ids: DataFrame) -> DataFrame:
     """Replaces ``token_ids`` by ``n_tokens`` and ``ids_crc32``, the checksum of the ids as little-endian 32-bit values."""
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(batch.num_columns - 1)
             values, ends = column.values.to_numpy().astype("<u4"), column.offsets.to_pylist()
             sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
