@@ -23,6 +23,8 @@ from urbanflow.llm.common import WORD_PATTERN, written
 _LANES = 1024
 # Rounds of the swap-or-not shuffle.
 _ROUNDS = 32
+# Slots that a task numbers and permutes; their table of counts is small, so Spark would use few tasks.
+_TASK_SLOTS = 50_000
 # Steps of the index that finds the source of a drawn number.
 _DRAW_CELLS = 4096
 
@@ -137,7 +139,8 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     counts = counts.withColumn("end", F.sum("count").over(earlier)).withColumn("drawn", F.sum("count").over(whole))
     counts = written(counts, "shard-counts")
     number = F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1))
-    slots = counts.select("shard", "source_no", "drawn", number.alias("slot"))
+    dealt = counts.repartition(total // _TASK_SLOTS + 1, "shard", "source_no")
+    slots = dealt.select("shard", "source_no", "drawn", number.alias("slot"))
     slots = slots.withColumn("number", permuted(F.col("slot"), F.col("drawn"), F.lit(seed), F.col("source_no")))
     slots = slots.join(sources.select("source_no", "quota"), "source_no")
 
@@ -186,11 +189,13 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, mos
     taken = mixture(sizes, targets, block_words, seed=seed).groupBy("row", "pass").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts"), F.sum("words").alias("_taken")
     )
-    taken = taken.join(sizes.select("row", "size"), "row").select(F.col("row").alias("_row"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole"))
+    whole = (F.col("_taken") == F.col("size")).alias("_whole")
+    taken = taken.join(sizes.select("row", "size"), "row").select(F.col("row").alias("_row"), "_parts", whole)
     # Every element is a word with the white space after it; white space before the first word is an element too.
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 2).otherwise(1)
-    chosen = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), (p["first_word"] + F.col("_lead")).cast("int"), p["words"].cast("int"))))
+    part = lambda p: F.slice(F.col("_words"), (p["first_word"] + F.col("_lead")).cast("int"), p["words"].cast("int"))
+    chosen = F.flatten(F.transform("_parts", part))
     mixed = rows.join(taken, "_row").withColumn("_words", F.when(~F.col("_whole"), words)).withColumn("_lead", lead)
     mixed = mixed.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(chosen, "")))
     if "n_chars" in docs.columns:

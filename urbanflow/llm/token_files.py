@@ -144,7 +144,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     table = [(rank, token_id) for rank, token_id in enumerate(ids.tolist())]
     spark.createDataFrame(table, "rank int, token_id long").coalesce(1).write.parquet(f"{folder}/vocabulary")
     in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    in_order.mapInArrow(_blocks(spark.sparkContext.broadcast(ranks), id_type, block_tokens), _BLOCKS).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    blocks = in_order.mapInArrow(_blocks(spark.sparkContext.broadcast(ranks), id_type, block_tokens), _BLOCKS)
+    blocks.write.option("compression", "zstd").parquet(f"{folder}/blocks")
 
 
 def _reader(token_ids: Broadcast):
