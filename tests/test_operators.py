@@ -187,3 +187,41 @@ def test_hot_key_is_spread_over_tasks(spark):
     wrong = out.where("k = 'hot'").where((F.col("prev.v") != F.col("v") - 1) | (F.col("next.v") != F.col("v") + 1))
     assert wrong.count() == 0
     assert out.where("prev is null").count() == 2 and out.where("next is null").count() == 2
+
+
+@pytest.mark.parametrize("number", [1e18, 1e30, -1.5e22, 1.2345678901234567e-05, -3e-7, 12345678.25, 0.0, 40.5, 5e-324])
+def test_point_text_of_any_number_reads_back(spark, number):
+    from urbanflow.functions.geo import point_text
+
+    row = spark.createDataFrame([(number,)], "x double").select(point_text(F.col("x"), F.lit(1.0)).alias("t")).first()
+    text = row["t"].split(",")[0]
+    assert float(text) == number and "E" not in text
+
+
+def test_only_a_whole_json_value_is_parsed(spark):
+    from urbanflow.functions import json_fields as J
+
+    texts = ['{"a": 1}', ' {"a": [1, 2]} ', '{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', "", "{", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = rows.select("i", J.parse("t").isNotNull().alias("ok")).orderBy("i").collect()
+    assert [bool(r["ok"]) for r in parsed] == [True, True] + [False] * 6
+
+
+def test_utc_text_in_the_repeated_hour(spark):
+    from urbanflow.functions.times import utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        row = spark.range(1).select(*[utc_text(F.timestamp_seconds(F.lit(s))).alias(str(s)) for s in (1792891800, 1792888200)]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert list(row) == ["2026-10-25 01:30:00", "2026-10-25 00:30:00"]
+
+
+def test_a_chain_longer_than_any_fixed_number_of_rounds_is_one_component(spark):
+    from urbanflow.operators.components import connected_components
+
+    nodes = spark.range(300).withColumnRenamed("id", "node")
+    edges = spark.range(299).selectExpr("id as a", "id + 1 as b")
+    assert {r["component"] for r in connected_components(nodes, edges).collect()} == {0}

@@ -12,10 +12,15 @@ EARTH_RADIUS_M = 6371008.8
 def decimal_text(x: Column) -> Column:
     """Shortest text that parses back to the same double, never in exponent notation."""
     s = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,20)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(F.instr(s, "E") > 0, plain).otherwise(s)
+    # Exponent notation has one digit before the point: take the digits and move the point.
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    tail = F.substr(padded, exponent + 2)
+    large = F.concat(sign, F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.when(tail == "", "0").otherwise(tail))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(F.instr(s, "E") == 0, s).when(exponent < 0, small).otherwise(large)
 
 
 def point_text(lat: Column, lon: Column) -> Column:

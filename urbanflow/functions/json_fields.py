@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("BIGINT",)
 NULL_TYPE = "VOID"
 
+# Marks the end of a message while it is parsed.
+_END = "~end"
+
 
 def parse(value: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null for truncated, empty or malformed text."""
+    """Parse text that is one JSON value into a VARIANT; null for any other text.
+
+    The parser stops after the first value and ignores what follows.  The text is
+    therefore parsed as the first of exactly two array elements, the second a known mark.
+    """
     col = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(col)
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{_END}"]'))))
+    whole = lambda v: (field(v, "$[1]", "string") == _END) & field(v, "$[2]").isNull()
+    return F.get(F.transform(parsed, lambda v: F.when(whole(v), field(v, "$[0]"))), 0)
 
 
 def field(v: Column, path: str, type_: str = "variant") -> Column:

@@ -56,7 +56,9 @@ def whole_minutes_between(later: Column, earlier: Column) -> Column:
 
 def utc_text(clock: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` rendering of an instant in UTC, whatever the session zone."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), clock.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+    # Counted from the epoch without a zone: local time would be ambiguous when clocks go back.
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(clock).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
 
 
 def clock_column(clock: Column | _dt.datetime | None) -> Column:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from urbanflow.session import work_dir
 
-_MAX_ROUNDS = 64
-
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -40,12 +38,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     work_dir(edges.sparkSession)
     e = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).where(F.col("u") != F.col("v")).distinct()
     e = e.checkpoint()
-    for _ in range(_MAX_ROUNDS):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
         e = nxt
-        if not changed:
-            break
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     label = sym.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("node"), F.least("m", "u").alias("component"))
     return nodes.select("node").distinct().join(label, "node", "left").select(

@@ -97,6 +97,16 @@ def decode_stations(messages: DataFrame) -> DataFrame:
     )
 
 
+def _vertices(text: Column) -> Column:
+    """Vertices of a text that is one JSON array of arrays of numbers; null for any other text.
+
+    An empty array is put after the text, so that anything following the first value shows.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<array<double>>>")
+    whole = lambda a: (F.size(a) == 2) & (F.size(F.get(a, 1)) == 0)
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(whole(a), F.get(a, 0))), 0)
+
+
 def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Road-segment congestion: coordinate text parsed and reprojected into a line location."""
     df = _with_variant(messages)
@@ -104,7 +114,7 @@ def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -
     keys = ["$.idtramo", "$.denominacion", "$.modified", "$.estado", "$.coordinates", "$.uri"]
     df = _pin(
         df,
-        line=F.from_json(J.text(v, "$.coordinates"), "array<array<double>>"),
+        line=_vertices(J.text(v, "$.coordinates")),
         estado_type=J.json_type(v, "$.estado"),
         estado_text=J.text(v, "$.estado"),
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from urbanflow.session import work_dir
 
 BUCKETS = 65536
-_MAX_PASSES = 8
 
 
 def exact_median(df: DataFrame, groups: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
@@ -37,9 +36,7 @@ def exact_median(df: DataFrame, groups: list[str], value: str, buckets: int = BU
             F.struct(F.lit(1).alias("_t"), (F.floor(F.col("_n") / 2) + 1).cast("bigint").alias("_k")),
         )).alias("_r"),
     ).select(*groups, F.col("_r._t").alias("_t"), F.col("_r._k").alias("_k"), "_lo", "_hi").checkpoint()
-    for _ in range(_MAX_PASSES):
-        if targets.where(F.col("_lo") < F.col("_hi")).isEmpty():
-            break
+    while not targets.where(F.col("_lo") < F.col("_hi")).isEmpty():
         # Bucket width, at least 1, so the interval shrinks by ``buckets`` each pass.
         width = F.greatest(F.lit(1).cast("bigint"),
                            ((F.col("_hi") - F.col("_lo")) / F.lit(buckets)).cast("bigint") + 1)

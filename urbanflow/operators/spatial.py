@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from urbanflow.functions.geo import EARTH_RADIUS_M, haversine_m, planar_m, point_segment_m
 from urbanflow.session import work_dir
 
-_MAX_LEVELS = 16
-
 
 def _xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     p, l = F.radians(lat), F.radians(lon)
@@ -57,7 +55,9 @@ def _best(cand: DataFrame) -> DataFrame:
 
 def _levels(start: float, growth: float, cover: float) -> list[float]:
     out = [start]
-    while out[-1] < cover and len(out) < _MAX_LEVELS:
+    if growth <= 1:
+        raise ValueError("growth must be above 1")
+    while out[-1] < cover:
         out.append(out[-1] * growth)
     return out
 

@@ -174,7 +174,6 @@ KNOWN_PATHS = {
     "intensity": ["modified", "intensidad", "punto_medida", "angulo", "ycoord", "xcoord", "uri"],
     "lanes": ["type", "properties", "properties.estado", "geometry", "geometry.type", "geometry.coordinates"],
 }
-_MAX_DEPTH = 64
 
 
 def key_paths(messages: DataFrame) -> DataFrame:
@@ -190,7 +189,7 @@ def key_paths(messages: DataFrame) -> DataFrame:
         F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("path", "val"),
     )
     out = [level.select("feed", "msg_id", "publish_time", "path")]
-    for _ in range(_MAX_DEPTH):
+    while True:
         level = level.select(
             "feed", "msg_id", "publish_time", "path",
             F.try_variant_get(F.col("val"), "$", "map<string,variant>").alias("_m"),

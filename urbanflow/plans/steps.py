@@ -78,7 +78,7 @@ def numeric_cast(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, path in fields.items():
             parts.append(d.select(F.lit(feed).alias("feed"), "msg_id", F.lit(name).alias("field"),
                                   J.text(F.col("v"), path).alias("raw"),
-                                  F.when(F.col("reason").isNull(), F.col(name)).alias("value")))
+                                  F.col(name).alias("value")))
     return _union(parts)
 
 

@@ -39,15 +39,17 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
+SCAN_PARTITIONS_CONF = "urbanflow.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
+    """Deal raw messages to ``urbanflow.scan.partitions`` tasks, if the session sets it.
 
-    Decoding is CPU-bound per message; a table stored as one large row group is a
-    single split and would decode on one core.  Large tables already have more
-    splits than cores and pass through unchanged, without a shuffle.
+    Decoding is CPU-bound, and a small table stored as one row group decodes on one core.
+    Off by default: tables with many splits need no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_messages(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
