@@ -10,7 +10,6 @@ most a handful of passes; memory per task stays bounded by the bucket count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +21,11 @@ BUCKETS = 65536
 def exact_median(df: DataFrame, groups: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
     """Per group, the exact median of the non-null integer ``value`` (mean of the two middle values when even).
 
-    Returns ``groups`` and ``median`` (double); groups without values get no row.
+    Returns ``groups`` and ``median`` (double); groups without values get no row.  ``df``
+    is read once per pass, so give a written or checkpointed table where it is costly.
     """
     work_dir(df.sparkSession)
-    # The narrow values are read once per pass; keep them rather than recompute the input.
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("bigint").alias("_v")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("bigint").alias("_v"))
     stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     targets = stats.select(
         *groups, "_lo", "_hi",

@@ -34,23 +34,25 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``prev`` and ``next``: structs of ``order + carry`` from the neighbouring rows of the same key.
 
-    Rows are ordered by ``order`` (the first column is a timestamp used for
-    bucketing; later columns break ties).  ``prev`` is null on a key's first row and
+    The result has the ``keys``, ``order`` and ``carry`` columns only.  Rows are ordered
+    by ``order`` (the first column is a timestamp used for bucketing; later columns
+    break ties).  ``prev`` is null on a key's first row and
     ``next`` on its last.  The bucket summaries are aggregated from the windowed rows,
     which are already partitioned by (key, bucket), so the input is shuffled once.
     """
     fields = list(dict.fromkeys(order + carry))
+    columns = list(dict.fromkeys(keys + fields))
     row = F.struct(*[F.col(c) for c in fields])
     ordering = F.struct(*[F.col(c) for c in order])
     # The rows are read by the window and again by the join with the bucket
     # summaries; checkpointing them once into the shared checkpoint folder keeps the
     # upstream decode from running twice and survives the loss of an executor.
     work_dir(df.sparkSession)
-    base = df.withColumn("_bucket", _bucket(F.col(order[0]), bucket_seconds)).withColumn("_row", row).checkpoint()
+    base = df.select(*columns, _bucket(F.col(order[0]), bucket_seconds).alias("_bucket")).checkpoint()
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    local = base.withColumn("_lprev", F.lag("_row").over(w)).withColumn("_lnext", F.lead("_row").over(w))
+    local = base.withColumns({"_lprev": F.lag(row).over(w), "_lnext": F.lead(row).over(w)})
     edges = local.groupBy(*keys, "_bucket").agg(
-        F.min_by("_row", ordering).alias("_first"), F.max_by("_row", ordering).alias("_last")
+        F.min_by(row, ordering).alias("_first"), F.max_by(row, ordering).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     edges = edges.select(
@@ -58,7 +60,7 @@ def with_neighbours(
     )
     out = local.join(edges, keys + ["_bucket"], "left")
     return out.select(
-        *df.columns,
+        *columns,
         *(["_bucket"] if keep_bucket else []),
         F.coalesce("_lprev", "_bprev").alias("prev"),
         F.coalesce("_lnext", "_bnext").alias("next"),
@@ -95,4 +97,4 @@ def with_runs(
         *keys, "_bucket", F.last("_bucket_last_start", ignorenulls=True).over(wb).alias("_carried")
     )
     out = marked.join(starts, keys + ["_bucket"], "left")
-    return out.select(*df.columns, "prev", "next", F.coalesce("_lstart", "_carried").alias("run_start"))
+    return out.select(*dict.fromkeys(keys + order + carry), "prev", "next", F.coalesce("_lstart", "_carried").alias("run_start"))

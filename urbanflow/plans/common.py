@@ -6,13 +6,12 @@ that use them are one Catalyst plan each, from parquet scan to result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.functions.geo import polyline_length_m
 from urbanflow.functions.times import iso_instant
 from urbanflow.operators import feeds as FD
-from urbanflow.operators.latest import latest_by
 from urbanflow.sources.messages import read_messages
 
 
@@ -26,23 +25,38 @@ def once_per_message(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["msg_id"])
 
 
-def valid_messages(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    """Valid messages of the feed, one per distinct ``msg_id``, all decoded columns kept.
+def every_valid_message(spark: SparkSession, source_dir: str, feed: str, **extra: Column) -> DataFrame:
+    """Valid messages of the feed, redelivered copies included, with ``extra`` columns read from the variant ``v``."""
+    return FD.valid(decoded(spark, source_dir, feed)).withColumns(extra).drop("value", "v")
 
-    Copies are dropped before decoding, so each distinct message is parsed once.
+
+def valid_messages(spark: SparkSession, source_dir: str, feed: str, **extra: Column) -> DataFrame:
+    """Valid messages of the feed, one per distinct ``msg_id``, with every document column.
+
+    Copies are dropped after decoding: the shuffle then carries only the columns that
+    the query goes on to use, never the raw text.
     """
-    raw = once_per_message(read_messages(spark, source_dir, feed))
-    return FD.valid(FD.decode(feed, raw))
+    return once_per_message(every_valid_message(spark, source_dir, feed, **extra))
+
+
+def newest_copy(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per ``keys`` with the values of its largest ``msg_id``.
+
+    Each value is an aggregate of its own, so Spark drops those a query does not use
+    together with everything computed for them.
+    """
+    return df.groupBy(*keys).agg(
+        F.max("msg_id").alias("msg_id"), *[F.max_by(c, "msg_id").alias(c) for c in values])
 
 
 # ---------------------------------------------------------------- stations
 
-def station_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_messages(spark: SparkSession, source_dir: str, **extra: Column) -> DataFrame:
     """Valid station messages, one per msg_id, with ``instant`` parsed from ``timestamp``."""
-    return valid_messages(spark, source_dir, "stations").withColumn("instant", iso_instant(F.col("timestamp")))
+    return valid_messages(spark, source_dir, "stations", instant=iso_instant(F.col("timestamp")), **extra)
 
 
-STATION_VALUES = ["msg_id", "publish_time", "id", "name", "address", "status", "free_bikes", "empty_slots",
+STATION_VALUES = ["publish_time", "id", "name", "address", "status", "free_bikes", "empty_slots",
                   "latitude", "longitude", "banking", "bonus", "timestamp"]
 
 
@@ -52,18 +66,18 @@ def station_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     Valid messages with a uid and an ISO-8601 instant; among messages of one uid at
     one instant only the largest msg_id is kept.
     """
-    msgs = station_messages(spark, source_dir).where(F.col("uid").isNotNull() & F.col("instant").isNotNull())
-    best = msgs.groupBy("uid", "instant").agg(latest_by([], ["msg_id"], STATION_VALUES).alias("_r"))
-    return best.select("uid", "instant", *[F.col("_r")[c].alias(c) for c in STATION_VALUES])
+    msgs = every_valid_message(spark, source_dir, "stations", instant=iso_instant(F.col("timestamp")))
+    return newest_copy(msgs.where(F.col("uid").isNotNull() & F.col("instant").isNotNull()), ["uid", "instant"],
+                       STATION_VALUES)
 
 
 # ---------------------------------------------------------------- traffic
 
 def traffic_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valid_messages(spark, source_dir, "traffic").withColumn("instant", iso_instant(F.col("modified")))
+    return valid_messages(spark, source_dir, "traffic", instant=iso_instant(F.col("modified")))
 
 
-TRAFFIC_VALUES = ["msg_id", "publish_time", "denominacion", "modified", "estado", "utm_line", "location", "uri"]
+TRAFFIC_VALUES = ["publish_time", "denominacion", "modified", "estado", "utm_line", "location", "uri"]
 
 
 def segment_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,28 +86,26 @@ def segment_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     Valid messages with an idtramo and a parseable ``modified``; among readings of one
     idtramo at one instant only the largest msg_id is kept.
     """
-    msgs = traffic_messages(spark, source_dir).where(F.col("idtramo").isNotNull() & F.col("instant").isNotNull())
-    best = msgs.groupBy("idtramo", "instant").agg(latest_by([], ["msg_id"], TRAFFIC_VALUES).alias("_r"))
-    return best.select("idtramo", "instant", *[F.col("_r")[c].alias(c) for c in TRAFFIC_VALUES])
+    msgs = every_valid_message(spark, source_dir, "traffic", instant=iso_instant(F.col("modified")))
+    return newest_copy(msgs.where(F.col("idtramo").isNotNull() & F.col("instant").isNotNull()), ["idtramo", "instant"],
+                       TRAFFIC_VALUES)
 
 
 # ---------------------------------------------------------------- intensity
 
-READING_VALUES = ["intensidad", "ycoord", "xcoord", "latitude", "longitude", "angulo", "uri", "msg_id"]
+READING_VALUES = ["intensidad", "ycoord", "xcoord", "latitude", "longitude", "angulo", "uri"]
 
 
 def reading_dedup_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """One reading per (punto_medida, modified); the largest msg_id gives the values."""
-    msgs = valid_messages(spark, source_dir, "intensity")
+    msgs = every_valid_message(spark, source_dir, "intensity")
     out = msgs.groupBy("punto_medida", F.col("timestamp").alias("modified")).agg(
-        latest_by([], ["msg_id"], READING_VALUES).alias("_r"),
-        F.count(F.lit(1)).alias("copies"),
+        *[F.max_by(c, "msg_id").alias(c) for c in READING_VALUES],
+        F.max("msg_id").alias("msg_id"),
+        F.count_distinct("msg_id").alias("copies"),
         F.min("publish_time").alias("first_publish"),
     )
-    return out.select(
-        "punto_medida", "modified", iso_instant(F.col("modified")).alias("event_time"),
-        *[F.col("_r")[c].alias(c) for c in READING_VALUES], "copies", "first_publish",
-    )
+    return out.withColumn("event_time", iso_instant(F.col("modified")))
 
 
 def sensor_readings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,9 +154,9 @@ def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw state text of the traffic and lane feeds with the code it is coerced to."""
     parts = []
     for feed, path in (("traffic", "$.estado"), ("lanes", "$.properties.estado")):
-        m = once_per_message(read_messages(spark, source_dir, feed))
-        m = m.select(F.explode(F.array(J.parse(F.col("value")))).alias("v"))
-        parts.append(m.select(J.text(F.col("v"), path).alias("raw")))
+        m = read_messages(spark, source_dir, feed)
+        m = m.select("msg_id", F.explode(F.array(J.parse(F.col("value")))).alias("v"))
+        parts.append(once_per_message(m.select("msg_id", J.text(F.col("v"), path).alias("raw"))).drop("msg_id"))
     raw = _union(parts).where(F.col("raw").isNotNull())
     return raw.groupBy("raw").agg(F.count(F.lit(1)).alias("messages")).select(
         "raw", state_code(F.col("raw")).alias("code"), "messages"
@@ -291,17 +291,20 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly volume, rejected count and exact median source-to-broker delay per feed."""
     parts = []
     for f in FEEDS:
-        d = FD.decode(f, once_per_message(read_messages(spark, source_dir, f)))
+        d = decoded(spark, source_dir, f)
         src = SOURCE_TIME_FIELD.get(f)
         # The delay is measured on valid messages only, whose source time is parsed.
         st = F.when(F.col("reason").isNull(), iso_instant(F.col(src))) if src else F.lit(None).cast("timestamp")
         parts.append(
-            d.select(
-                F.lit(f).alias("feed"), "publish_time", F.col("reason").isNotNull().alias("is_rejected"),
+            once_per_message(d.select(
+                F.lit(f).alias("feed"), "msg_id", utc_hour(F.col("publish_time")).alias("hour"),
+                F.col("reason").isNotNull().alias("is_rejected"),
                 (F.unix_micros("publish_time") - F.unix_micros(st)).alias("lag_us"),
-            )
+            ))
         )
-    u = _union(parts).withColumn("hour", utc_hour(F.col("publish_time")))
+    work_dir(spark)
+    # Counts and every pass of the median read these few columns, so each feed is decoded once.
+    u = _union(parts).drop("msg_id").checkpoint()
     counts = u.groupBy("feed", "hour").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("is_rejected").alias("rejected"))
     med = exact_median(u.select("feed", "hour", "lag_us"), ["feed", "hour"], "lag_us")

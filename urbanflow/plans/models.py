@@ -1,13 +1,16 @@
 """Learned models over the feeds, trained and scored with Spark ML.
 
 Each model is trained on the earlier part of the period and scored on the rest (a
-time-based hold-out), so the returned predictions can be checked against what really
-happened.  Features are built with joins and windows on the derived tables; the
+time-based hold-out), so predictions can be checked against what really happened.  The
+newest rows, whose outcome is not known yet, are scored too: they are the forecast, and
+their outcome column is null.  Features are built with joins and windows on the derived tables; the
 training itself is distributed Spark ML.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,10 +23,13 @@ from pyspark.sql import functions as F
 from urbanflow.functions.geo import haversine_m
 from urbanflow.functions.times import utc_hour_of_day
 from urbanflow.operators.sequences import with_neighbours
-from urbanflow.plans.common import segment_readings
+from urbanflow.plans.common import segment_readings, station_observations
 from urbanflow.plans.intensity import intensity_hourly
-from urbanflow.plans.stations import station_availability_hourly, station_latest_state
+from urbanflow.plans.stations import hourly_availability, station_availability_hourly, station_latest_state
+from urbanflow.session import work_dir
 
+# Metres in a degree of latitude on a sphere of the Earth's mean radius.
+_DEGREE_M = math.radians(6_371_008.8)
 
 
 def _hours(n: int) -> F.Column:
@@ -39,14 +45,24 @@ def _time_split(df: DataFrame, col: str, train_share: float) -> F.Column:
 
 
 def station_clusters(spark: SparkSession, source_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
-    """k-means areas of stations by position, with each station's distance to its area centre."""
+    """k-means areas of stations by position, with each station's distance to its area centre.
+
+    Positions are clustered in metres east and north of the mean station, so that a
+    station's area is the one whose centre is nearest on the ground.
+    """
+    work_dir(spark)
     st = station_latest_state(spark, source_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    st = st.select("uid", "latitude", "longitude").persist()
-    n = st.count()
-    vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(st)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    st = st.select("uid", "latitude", "longitude").checkpoint()
+    n, lat0, lon0 = st.agg(F.count(F.lit(1)), F.avg("latitude"), F.avg("longitude")).first()
+    if n == 0:
+        return st.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("cluster", "int"), ("center_latitude", "double"), ("center_longitude", "double"), ("distance_m", "double"))])
+    east_m = _DEGREE_M * math.cos(math.radians(lat0))
+    metres = st.withColumns({"_north": (F.col("latitude") - lat0) * _DEGREE_M, "_east": (F.col("longitude") - lon0) * east_m})
+    vec = VectorAssembler(inputCols=["_north", "_east"], outputCol="features").transform(metres)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     centres = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+        [(i, lat0 + float(c[0]) / _DEGREE_M, lon0 + float(c[1]) / east_m) for i, c in enumerate(model.clusterCenters())],
         "cluster int, center_latitude double, center_longitude double",
     )
     out = model.transform(vec).join(F.broadcast(centres), "cluster")
@@ -58,12 +74,12 @@ def station_clusters(spark: SparkSession, source_dir: str, k: int = 8, seed: int
 
 
 def _hourly_lags(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the value one hour before, one day before, and the label one hour after (equi-joins on key and hour)."""
+    """Add the value one hour before, one day before, and, where known, the label one hour after (equi-joins on key and hour)."""
     base = df.select(key, "hour", F.col(value).alias("y0"))
     prev = base.select(key, (F.col("hour") + _hours(1)).alias("hour"), F.col("y0").alias("y_lag1"))
     day = base.select(key, (F.col("hour") + _hours(24)).alias("hour"), F.col("y0").alias("y_lag24"))
     nxt = base.select(key, (F.col("hour") - _hours(1)).alias("hour"), F.col("y0").alias("label"))
-    return (base.join(prev, [key, "hour"], "left").join(day, [key, "hour"], "left").join(nxt, [key, "hour"], "inner")
+    return (base.join(prev, [key, "hour"], "left").join(day, [key, "hour"], "left").join(nxt, [key, "hour"], "left")
             .withColumn("hour_of_day", utc_hour_of_day(F.col("hour")))
             .withColumn("y_lag1", F.coalesce("y_lag1", "y0")).withColumn("y_lag24", F.coalesce("y_lag24", "y0")))
 
@@ -73,7 +89,7 @@ def _forecast(df: DataFrame, key: str, train_share: float, seed: int) -> DataFra
     df = df.withColumn("is_train", F.col("hour") < cut)
     feats = VectorAssembler(inputCols=["y0", "y_lag1", "y_lag24", "hour_of_day"], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[feats, gbt]).fit(df.where("is_train"))
+    model = Pipeline(stages=[feats, gbt]).fit(df.where("is_train and label is not null"))
     scored = model.transform(df.where(~F.col("is_train")))
     return scored.select(key, (F.col("hour") + _hours(1)).alias("target_hour"), F.col("label").alias("actual"),
                          F.col("prediction").alias("predicted"), F.col("y0").alias("last_value"))
@@ -97,17 +113,18 @@ def _classifier(df: DataFrame, inputs: list[str], train_share: float, time_col:
     enc = OneHotEncoder(inputCols=["hour_of_day"], outputCols=["hour_vec"], handleInvalid="keep")
     feats = VectorAssembler(inputCols=inputs + ["hour_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[enc, feats, lr]).fit(df.where("is_train"))
+    model = Pipeline(stages=[enc, feats, lr]).fit(df.where("is_train and label is not null"))
     return model.transform(df.where(~F.col("is_train"))).withColumn("score", vector_to_array("probability")[1])
 
 
 def station_empty_risk(spark: SparkSession, source_dir: str, train_share: float = 0.75) -> DataFrame:
     """Score for an open station running out of bikes in the next hour, scored on the held-out period."""
-    h = station_availability_hourly(spark, source_dir).where(F.col("min_free_bikes").isNotNull())
+    h = hourly_availability(station_observations(spark, source_dir).where(F.col("status") == "OPEN"))
+    h = h.where(F.col("min_free_bikes").isNotNull())
     base = h.select("uid", "hour", "avg_free_bikes", "min_free_bikes", "avg_empty_slots")
     nxt = h.select("uid", (F.col("hour") - _hours(1)).alias("hour"),
                    (F.col("min_free_bikes") == 0).cast("double").alias("label"))
-    df = base.join(nxt, ["uid", "hour"]).withColumn("hour_of_day", utc_hour_of_day(F.col("hour")))
+    df = base.join(nxt, ["uid", "hour"], "left").withColumn("hour_of_day", utc_hour_of_day(F.col("hour")))
     df = df.withColumn("avg_empty_slots", F.coalesce("avg_empty_slots", F.lit(0.0)))
     scored = _classifier(df, ["avg_free_bikes", "min_free_bikes", "avg_empty_slots"], train_share, "hour")
     return scored.select("uid", (F.col("hour") + _hours(1)).alias("target_hour"), "score",
@@ -117,7 +134,7 @@ def station_empty_risk(spark: SparkSession, source_dir: str, train_share: float
 def congestion_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75) -> DataFrame:
     """Probability that a segment's next reading is congested, from its current and previous states."""
     r = segment_readings(spark, source_dir)
-    nb = with_neighbours(r, ["idtramo"], ["instant"], ["estado"]).where(F.col("next").isNotNull())
+    nb = with_neighbours(r, ["idtramo"], ["instant"], ["estado"])
     df = nb.select(
         "idtramo", "instant",
         (F.col("estado") == 2).cast("double").alias("now_congested"),

@@ -221,10 +221,8 @@ def station_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_state_view(merge_station_state(station_state_rows(station_messages(spark, source_dir))))
 
 
-def station_availability_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Observations and mean/min/max free bikes and mean empty docks per station and hour."""
-    o = station_observations(spark, source_dir)
-    return o.groupBy("uid", utc_hour(F.col("instant")).alias("hour")).agg(
+def hourly_availability(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("uid", utc_hour(F.col("instant")).alias("hour")).agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg("free_bikes").alias("avg_free_bikes"),
         F.min("free_bikes").alias("min_free_bikes"),
@@ -233,6 +231,11 @@ def station_availability_hourly(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def station_availability_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations and mean/min/max free bikes and mean empty docks per station and hour."""
+    return hourly_availability(station_observations(spark, source_dir))
+
+
 def station_bike_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bikes taken and returned per station and hour, from changes between consecutive observations."""
     o = station_observations(spark, source_dir).where(F.col("free_bikes").isNotNull())
@@ -245,20 +248,18 @@ def station_bike_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _episodes(open_obs: DataFrame, flag: str, kind: str) -> DataFrame:
-    runs = with_runs(open_obs.withColumn("_flag", F.coalesce(F.col(flag), F.lit(False))), ["uid"], ["instant"], ["_flag"])
-    return runs.where("_flag").groupBy("uid", "run_start").agg(
-        F.min("instant").alias("start"), F.max("instant").alias("last_seen"),
-        F.max_by(F.col("next.instant"), F.col("instant")).alias("end"),
-        F.count(F.lit(1)).alias("observations"),
-    ).select("uid", F.lit(kind).alias("kind"), "start", "last_seen", "end", "observations")
-
-
 def station_empty_full_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods when an open station had no bike to rent ('empty') or no dock free ('full')."""
     o = station_observations(spark, source_dir).where(F.col("status") == "OPEN")
-    o = o.withColumn("is_empty", F.col("free_bikes") == 0).withColumn("is_full", F.col("empty_slots") == 0)
-    return _episodes(o, "is_empty", "empty").unionByName(_episodes(o, "is_full", "full"))
+    # Both kinds are labelled in one pass, as two sequences of the same station.
+    counts = F.create_map(F.lit("empty"), F.col("free_bikes"), F.lit("full"), F.col("empty_slots"))
+    kinds = o.select("uid", "instant", F.explode(counts).alias("kind", "_left"))
+    kinds = kinds.select("uid", "instant", "kind", F.coalesce(F.col("_left") == 0, F.lit(False)).alias("_flag"))
+    return with_runs(kinds, ["uid", "kind"], ["instant"], ["_flag"]).where("_flag").groupBy("uid", "kind", "run_start").agg(
+        F.min("instant").alias("start"), F.max("instant").alias("last_seen"),
+        F.max_by(F.col("next.instant"), F.col("instant")).alias("end"),
+        F.count(F.lit(1)).alias("observations"),
+    ).drop("run_start")
 
 
 def station_status_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,12 +314,12 @@ def top_busy_stations(spark: SparkSession, source_dir: str, top: int = 10) -> Da
 
 def station_dock_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations whose bikes plus free docks fall short of their dock count."""
-    m = station_messages(spark, source_dir)
     slots_ok = J.json_type(F.col("v"), "$.extra.slots") == "BIGINT"
+    m = station_messages(spark, source_dir, slots=F.when(slots_ok, J.field(F.col("v"), "$.extra.slots", "bigint")))
     m = m.where(
-        slots_ok & F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull()
+        F.col("slots").isNotNull() & F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull()
         & (F.col("status") == "OPEN") & F.col("uid").isNotNull()
-    ).withColumn("gap", J.field(F.col("v"), "$.extra.slots", "bigint") - F.col("free_bikes") - F.col("empty_slots"))
+    ).withColumn("gap", F.col("slots") - F.col("free_bikes") - F.col("empty_slots"))
     return m.groupBy("uid").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("gap") > 0).alias("short_messages"),
