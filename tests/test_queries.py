@@ -90,8 +90,9 @@ def test_bike_flow_identity(spark, odd):
     from urbanflow.plans.common import station_observations
     obs = station_observations(spark, odd).where("free_bikes is not null").groupBy("uid").agg(
         (F.min_by("free_bikes", "instant") - F.max_by("free_bikes", "instant")).alias("net"))
-    assert {(r.uid, r.net) for r in flows.collect()} == {(r.uid, r.net) for r in obs.collect() if r.net is not None} or \
-        sorted(r.net for r in flows.collect()) == sorted(r.net for r in obs.collect())
+    nets = {r.uid: r.net for r in flows.collect()}
+    # A station seen once has no pair of observations and no flow.
+    assert {r.uid: r.net for r in obs.collect()} == {r.uid: nets.get(r.uid, 0) for r in obs.collect()}
 
 
 def test_top_busy_ranks(spark, odd):
@@ -180,3 +181,10 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
                              for x in r))
         return sorted(out, key=str)
     assert norm(got_rows) == norm(expected)
+
+
+def test_state_shares_shuffle_counts_only(spark, odd):
+    plan = traffic.traffic_state_share(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 2
+    # No line is reprojected for a count of states.
+    assert "cosh" not in plan.lower() and "SortAggregate" not in plan

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.utm import forward_reference, utm_line_to_lonlat, utm_to_latlon
 
-# Published check points for UTM zone 30 north (easting, northing, latitude, longitude).
+# Check points for UTM zone 30 north (easting, northing, latitude, longitude): round degrees were
+# chosen, and their metres computed with the textbook power series, not with the library's.
 CHECK_POINTS = [
-    (725736.492, 4372638.061, 39.47374109, -0.37568154),
-    (725656.381, 4372486.931, 39.47240175, -0.37666309),
-    (725651.793, 4372469.163, 39.47224302, -0.37672238),
-    (728356.435, 4371533.649, 39.46310921, -0.34563164),
-    (725877.215, 4373375.19, 39.48033916, -0.37379751),
-    (725988.92, 4374518.932, 39.49060478, -0.37211231),
-    (725848.226, 4374645.306, 39.49177924, -0.37370391),
+    (625676.3316, 4567594.86, 41.25, -1.5),
+    (624819.422, 4568690.6358, 41.26, -1.51),
+    (626047.1731, 4570377.5957, 41.275, -1.495),
+    (565398.8296, 4261559.8932, 38.5, -2.25),
+    (355350.8562, 4665136.9335, 42.125, -4.75),
+    (457320.055, 4427876.9246, 40.0, -3.5),
+    (459039.2165, 4430087.3614, 40.02, -3.48),
     (500000.0, 0.0, 0.0, -3.0),
     (500000.0, 4400000.0, 39.74990752, -3.0),
 ]

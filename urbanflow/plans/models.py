@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,27 +84,32 @@ def _hourly_lags(df: DataFrame, key: str, value: str) -> DataFrame:
             .withColumn("y_lag1", F.coalesce("y_lag1", "y0")).withColumn("y_lag24", F.coalesce("y_lag24", "y0")))
 
 
-def _forecast(df: DataFrame, key: str, train_share: float, seed: int) -> DataFrame:
+def _forecast(df: DataFrame, key: str, train_share: float, regressor) -> DataFrame:
+    """Predict how far the next hour departs from the present one, and add that to the present value."""
     cut = _time_split(df, "hour", train_share)
-    df = df.withColumn("is_train", F.col("hour") < cut)
-    feats = VectorAssembler(inputCols=["y0", "y_lag1", "y_lag24", "hour_of_day"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[feats, gbt]).fit(df.where("is_train and label is not null"))
+    angle = F.col("hour_of_day") * F.lit(math.tau / 24)
+    df = df.withColumns({
+        "is_train": F.col("hour") < cut, "change": F.col("label") - F.col("y0"),
+        "hour_sin": F.sin(angle), "hour_cos": F.cos(angle),
+    })
+    feats = VectorAssembler(inputCols=["y0", "y_lag1", "y_lag24", "hour_sin", "hour_cos"], outputCol="features")
+    model = Pipeline(stages=[feats, regressor.setLabelCol("change")]).fit(df.where("is_train and label is not null"))
     scored = model.transform(df.where(~F.col("is_train")))
     return scored.select(key, (F.col("hour") + _hours(1)).alias("target_hour"), F.col("label").alias("actual"),
-                         F.col("prediction").alias("predicted"), F.col("y0").alias("last_value"))
+                         (F.col("y0") + F.col("prediction")).alias("predicted"), F.col("y0").alias("last_value"))
 
 
-def station_availability_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75, seed: int = 7) -> DataFrame:
+def station_availability_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75) -> DataFrame:
     """Predicted mean free bikes per station for the next hour, scored on the held-out period."""
     h = station_availability_hourly(spark, source_dir).where(F.col("avg_free_bikes").isNotNull())
-    return _forecast(_hourly_lags(h, "uid", "avg_free_bikes"), "uid", train_share, seed)
+    return _forecast(_hourly_lags(h, "uid", "avg_free_bikes"), "uid", train_share, LinearRegression(regParam=0.1))
 
 
 def intensity_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75, seed: int = 7) -> DataFrame:
     """Predicted next-hour total count per measuring point, scored on the held-out period."""
     h = intensity_hourly(spark, source_dir)
-    return _forecast(_hourly_lags(h, "punto_medida", "total"), "punto_medida", train_share, seed)
+    return _forecast(_hourly_lags(h, "punto_medida", "total"), "punto_medida", train_share,
+                     GBTRegressor(maxIter=30, maxDepth=4, seed=seed))
 
 
 def _classifier(df: DataFrame, inputs: list[str], train_share: float, time_col: str) -> DataFrame:
