@@ -1,8 +1,9 @@
 """Command line: ``python -m urbanflow JOB --source DIR [--out DIR] [--show N]``.
 
 Runs one job over the feed tables in ``--source`` and writes its result as parquet
-to ``--out``, or prints ``--show`` rows.  Job state (checkpoints, index tables) goes
-under ``spark.checkpoint.dir``.
+to ``--out``, or prints ``--show`` rows.  The job ``follow`` keeps the five indexes up
+to date with arriving messages until it is stopped.  Job state (checkpoints, index
+tables) goes under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,16 +13,29 @@ import argparse
 from pyspark.sql import SparkSession
 
 from urbanflow.jobs import JOBS
+from urbanflow.sources.messages import FEEDS
+from urbanflow.streaming.feed_jobs import start_feed
+
+
+def follow(spark: SparkSession, source_dir: str, every: str) -> None:
+    """Run the five feed jobs until one of them fails or is stopped."""
+    for feed in FEEDS:
+        start_feed(spark, source_dir, feed, available_now=False, processing_time=every)
+    spark.streams.awaitAnyTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="urbanflow")
-    ap.add_argument("job", choices=sorted(JOBS))
+    ap.add_argument("job", choices=sorted([*JOBS, "follow"]))
     ap.add_argument("--source", required=True, help="folder holding the feed tables")
     ap.add_argument("--out", help="folder to write the result to, as parquet")
     ap.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    ap.add_argument("--every", default="30 seconds", help="time between micro-batches of follow")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"urbanflow-{args.job}").getOrCreate()
+    if args.job == "follow":
+        follow(spark, args.source, args.every)
+        return
     df = JOBS[args.job](spark, args.source)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -77,6 +77,21 @@ def text(v: Column, path: str) -> Column:
     return field(v, path, "string")
 
 
+def json_text(v: Column, value: Column | str, path: str) -> Column:
+    """Like ``text``, but a number keeps its fraction (``2.0``, not ``2``) and an object its member order.
+
+    The variant has neither, so the message text ``value`` is read again where there is such a value.
+    """
+    names = path.split(".")[1:]
+    schema = "string"
+    for name in reversed(names):
+        schema = f"struct<`{name}`: {schema}>"
+    raw = F.from_json(value, schema)
+    for name in names:
+        raw = raw[name]
+    return F.when(json_type(v, path).rlike("^(DECIMAL|DOUBLE|OBJECT|ARRAY)"), raw).otherwise(text(v, path))
+
+
 def numbers_array(v: Column, path: str, min_len: int = 0) -> tuple[Column, Column]:
     """An array of JSON numbers at ``path``: (ok, array<double>).
 

@@ -17,7 +17,7 @@ JOBS = {
     "snapshot_backfill": backfill.snapshot_backfill,
     "rejected_messages": ingest.rejected_messages,
     "message_dedup": state_jobs.message_dedup_stream,
-    "index_export": ingest.index_export,
+    "index_export": feed_jobs.index_export,
     "state_codes": ingest.state_codes,
     "schema_drift": ingest.schema_drift,
     "source_times": ingest.source_times,

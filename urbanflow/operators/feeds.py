@@ -32,7 +32,9 @@ INTENSITY_COLUMNS = ["timestamp", "intensidad", "punto_medida", "angulo", "ycoor
 LANE_COLUMNS = ["timestamp", "estado", "geometry", "type", "coordinates"]
 
 
-def _with_variant(messages: DataFrame) -> DataFrame:
+def parsed(messages: DataFrame) -> DataFrame:
+    """Messages with their parsed VARIANT ``v``; of a repeated key the last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # explode(array(...)) pins the parse in a Generate node: filters on decoded
     # fields cannot be pushed below it, so each message is parsed exactly once.
     return messages.select("*", F.explode(F.array(J.parse(F.col("value")))).alias("v"))
@@ -63,7 +65,7 @@ def _require_keys(v: Column, paths: list[str]) -> list[tuple[Column, str]]:
 
 def decode_stations(messages: DataFrame) -> DataFrame:
     """Bike-share station availability: flat document with a ``"lat,lon"`` location."""
-    df = _with_variant(messages)
+    df = parsed(messages)
     v = F.col("v")
     keys = ["$.empty_slots", "$.free_bikes", "$.id", "$.name", "$.timestamp", "$.latitude", "$.longitude",
             "$.extra", "$.extra.address", "$.extra.banking", "$.extra.bonus", "$.extra.status", "$.extra.uid"]
@@ -82,15 +84,15 @@ def decode_stations(messages: DataFrame) -> DataFrame:
         "*",
         J.field(v, "$.empty_slots", "bigint").alias("empty_slots"),
         J.field(v, "$.free_bikes", "bigint").alias("free_bikes"),
-        J.text(v, "$.id").alias("id"),
-        J.text(v, "$.name").alias("name"),
-        J.text(v, "$.timestamp").alias("timestamp"),
+        J.json_text(v, "value", "$.id").alias("id"),
+        J.json_text(v, "value", "$.name").alias("name"),
+        J.json_text(v, "value", "$.timestamp").alias("timestamp"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        J.text(v, "$.extra.address").alias("address"),
+        J.json_text(v, "value", "$.extra.address").alias("address"),
         J.field(v, "$.extra.banking", "boolean").alias("banking"),
         J.field(v, "$.extra.bonus", "boolean").alias("bonus"),
-        J.text(v, "$.extra.status").alias("status"),
+        J.json_text(v, "value", "$.extra.status").alias("status"),
         J.field(v, "$.extra.uid", "bigint").alias("uid"),
         point_text(lat, lon).alias("location"),
         _first_failure(checks).alias("reason"),
@@ -109,7 +111,7 @@ def _vertices(text: Column) -> Column:
 
 def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Road-segment congestion: coordinate text parsed and reprojected into a line location."""
-    df = _with_variant(messages)
+    df = parsed(messages)
     v = F.col("v")
     keys = ["$.idtramo", "$.denominacion", "$.modified", "$.estado", "$.coordinates", "$.uri"]
     df = _pin(
@@ -146,7 +148,7 @@ def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -
 
 def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Public bike racks: flat GeoJSON point with numeric capacity and a ``"lat,lon"`` location."""
-    df = _with_variant(messages)
+    df = parsed(messages)
     v = F.col("v")
     keys = ["$.type", "$.properties.id", "$.properties.plazas", "$.properties.tipo", "$.geometry.type",
             "$.geometry.coordinates"]
@@ -192,7 +194,7 @@ def _number_field(v: Column, path: str) -> Column:
 
 def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Loop-detector readings: typed point document; ``ycoord`` is the easting, ``xcoord`` the northing."""
-    df = _with_variant(messages)
+    df = parsed(messages)
     v = F.col("v")
     keys = ["$.modified", "$.intensidad", "$.punto_medida", "$.angulo", "$.ycoord", "$.xcoord", "$.uri"]
     df = _pin(
@@ -229,7 +231,7 @@ def decode_lanes(
     messages: DataFrame, clock: Column | _dt.datetime | None = None, zone: int = 30, northern: bool = True
 ) -> DataFrame:
     """Bike-lane lines: reprojected geometry carried twice, coerced state and processing time."""
-    df = _with_variant(messages)
+    df = parsed(messages)
     v = F.col("v")
     line_ok, line = J.vertex_array(v, "$.geometry.coordinates")
     estado_type = J.json_type(v, "$.properties.estado")

@@ -71,27 +71,6 @@ def feed_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def document_body(feed: str, df: DataFrame) -> Column:
-    """The document as one JSON object: schema order, nulls written as null."""
-    cols = FD.FEED_JOBS[feed].columns
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-
-
-def index_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents as JSON lines for an external store, keyed by ``feed:msg_id``."""
-    parts = []
-    for f in FEEDS:
-        d = FD.valid(decoded(spark, source_dir, f))
-        parts.append(
-            d.select(
-                F.lit(f).alias("feed"),
-                F.concat(F.lit(f + ":"), F.col("msg_id").cast("string")).alias("doc_id"),
-                document_body(f, d).alias("body"),
-            )
-        )
-    return _union(parts)
-
-
 # Where each feed's snapshot keeps its record array.
 SNAPSHOT_ARRAYS = {
     "stations": "struct<network: struct<stations: array<string>>>",
@@ -104,6 +83,11 @@ _SNAPSHOT_FIELDS = {"stations": ["network", "stations"], "traffic": ["resources"
                     "parking": ["features"], "lanes": ["features"]}
 
 
+def _record_text(text: Column, value: Column) -> Column:
+    """JSON text of an array element: ``text`` keeps the member order but lacks the quotes of strings and nulls."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(F.coalesce(text, F.lit("null")))
+
+
 def snapshot_records(snapshots: DataFrame) -> Column:
     """The feed's record array of a usable snapshot (status 200, JSON object holding it), else null.
 
@@ -111,10 +95,12 @@ def snapshot_records(snapshots: DataFrame) -> Column:
     """
     expr = None
     for feed, schema in SNAPSHOT_ARRAYS.items():
-        arr = F.from_json(F.col("body"), schema)
+        texts = F.from_json(F.col("body"), schema)
         for name in _SNAPSHOT_FIELDS[feed]:
-            arr = arr[name]
-        cond = (F.col("feed") == feed) & (F.col("http_status") == 200) & F.col("body").isNotNull()
+            texts = texts[name]
+        values = J.field(J.parse("body"), ".".join(["$", *_SNAPSHOT_FIELDS[feed]]), "array<variant>")
+        arr = F.when(texts.isNotNull() & values.isNotNull(), F.zip_with(texts, values, _record_text))
+        cond = (F.col("feed") == feed) & (F.col("http_status") == 200)
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     return expr
 
@@ -124,7 +110,7 @@ def split_snapshots(snapshots: DataFrame) -> DataFrame:
     with_arr = snapshots.select("snapshot_id", "feed", "fetched_at", F.explode(F.array(snapshot_records(snapshots))).alias("_a"))
     return with_arr.select(
         "snapshot_id", "feed", "fetched_at", F.posexplode("_a").alias("position", "record")
-    ).select("snapshot_id", "feed", "fetched_at", F.col("position").cast("int"), F.coalesce("record", F.lit("null")).alias("record"))
+    ).withColumn("position", F.col("position").cast("int"))
 
 
 def snapshot_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,9 +140,8 @@ def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw state text of the traffic and lane feeds with the code it is coerced to."""
     parts = []
     for feed, path in (("traffic", "$.estado"), ("lanes", "$.properties.estado")):
-        m = read_messages(spark, source_dir, feed)
-        m = m.select("msg_id", F.explode(F.array(J.parse(F.col("value")))).alias("v"))
-        parts.append(once_per_message(m.select("msg_id", J.text(F.col("v"), path).alias("raw"))).drop("msg_id"))
+        m = FD.parsed(read_messages(spark, source_dir, feed))
+        parts.append(once_per_message(m.select("msg_id", J.json_text(F.col("v"), "value", path).alias("raw"))).drop("msg_id"))
     raw = _union(parts).where(F.col("raw").isNotNull())
     return raw.groupBy("raw").agg(F.count(F.lit(1)).alias("messages")).select(
         "raw", state_code(F.col("raw")).alias("code"), "messages"
@@ -183,8 +168,7 @@ def key_paths(messages: DataFrame) -> DataFrame:
     stops at the first level with no objects left.
     """
     work_dir(messages.sparkSession)
-    v = messages.select("feed", "msg_id", "publish_time", F.explode(F.array(J.parse(F.col("value")))).alias("v"))
-    level = v.select(
+    level = FD.parsed(messages).select(
         "feed", "msg_id", "publish_time",
         F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("path", "val"),
     )

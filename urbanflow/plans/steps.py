@@ -85,9 +85,9 @@ def numeric_cast(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw state of each valid traffic and lane message with the integer code it is coerced to."""
     t = FD.valid(decoded(spark, source_dir, "traffic")).select(
-        F.lit("traffic").alias("feed"), "msg_id", J.text(F.col("v"), "$.estado").alias("raw"), F.col("estado").alias("code"))
+        F.lit("traffic").alias("feed"), "msg_id", J.json_text(F.col("v"), "value", "$.estado").alias("raw"), F.col("estado").alias("code"))
     ln = FD.valid(decoded(spark, source_dir, "lanes")).select(
-        F.lit("lanes").alias("feed"), "msg_id", J.text(F.col("v"), "$.properties.estado").alias("raw"),
+        F.lit("lanes").alias("feed"), "msg_id", J.json_text(F.col("v"), "value", "$.properties.estado").alias("raw"),
         F.col("estado").alias("code"))
     return t.unionByName(ln)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -53,28 +52,18 @@ def work_dir(spark: SparkSession) -> str:
 
 STATE_VERSION_CONF = "urbanflow.state.version"
 
-
-def _code_version() -> str:
-    """Digest of the library's source; changes whenever the jobs change."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
+# Version of what the jobs keep between runs.  Raise it with any change to a job's output
+# or to its state that earlier checkpoints and tables cannot be continued with.
+STATE_VERSION = "2"
 
 
 def state_version(spark: SparkSession) -> str:
-    """Version of the job-state layout: ``urbanflow.state.version`` if set, else the code digest.
+    """Version of the job state: ``urbanflow.state.version`` if set, else that of the library.
 
-    Checkpoints, index tables and keyed tables live under this version, so a changed
-    job never resumes state written by different code.  Pin the setting to keep state
-    across deployments whose output is known to be compatible.
+    Checkpoints, index tables and keyed tables live under this version, so a new
+    deployment continues them unless the version has changed.
     """
-    return spark.conf.get(STATE_VERSION_CONF, None) or _code_version()
+    return spark.conf.get(STATE_VERSION_CONF, None) or STATE_VERSION
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

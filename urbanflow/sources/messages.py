@@ -2,13 +2,14 @@
 
 Each feed lives in its own table.  The same reader gives a batch DataFrame for
 backfills and a streaming DataFrame (a file stream over the table's folder or file)
-for the continuous jobs; any other source with a ``value`` column plugs in the same
-way, such as ``format("kafka")`` with ``value`` cast to string.
+for the continuous jobs.  ``as_messages`` shapes any other source with a ``value``
+column the same way, such as ``format("kafka")``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEEDS = ("stations", "traffic", "parking", "intensity", "lanes")
@@ -67,6 +68,18 @@ def stream_messages(
     return reader.parquet(stream_path(source_dir, FEED_TABLES[feed]))
 
 
+def as_messages(rows: DataFrame) -> DataFrame:
+    """Rows of any source with a ``value`` column as messages.
+
+    A source without ``msg_id`` gets a hash of the text, so equal texts count as one
+    message redelivered; one without ``publish_time`` gets the time of arrival.
+    """
+    value = F.col("value").cast("string")
+    msg_id = F.col("msg_id").cast("long") if "msg_id" in rows.columns else F.xxhash64(value)
+    published = F.col("publish_time") if "publish_time" in rows.columns else F.current_timestamp()
+    return rows.select(msg_id.alias("msg_id"), published.alias("publish_time"), value.alias("value"))
+
+
 def stream_path(source_dir: str, table: str) -> str:
     """Glob naming exactly the table, so a single file and a folder of files both stream."""
     return f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
