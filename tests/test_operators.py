@@ -10,7 +10,7 @@ from urbanflow.functions.geo import EARTH_RADIUS_M
 from urbanflow.operators.components import connected_components
 from urbanflow.operators.sequences import with_neighbours, with_runs
 from urbanflow.operators.spatial import (
-    nearest_on_sphere, nearest_segment_planar, pairs_within_planar, within_on_sphere,
+    nearest_on_sphere, nearest_segment_planar, touching_links, within_on_sphere,
 )
 
 
@@ -125,7 +125,7 @@ def test_components_match_union_find(spark):
         x, y = rnd.choice([0, 10, 20, 500, 1000]) + rnd.random() * 30, rnd.random() * 30
         ends.append((f"n{k:02d}", x, y))
     pts = spark.createDataFrame(ends, "k string, x double, y double")
-    edges = pairs_within_planar(pts, "k", "x", "y", 5.0)
+    edges = touching_links(pts, "k", "x", "y", 5.0)
     nodes = pts.select(F.col("k").alias("node"))
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     parent = {k: k for k, _, _ in ends}
@@ -147,6 +147,16 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_ends_at_one_place_need_few_links(spark):
+    # A junction where 400 lanes end within a metre, and one more lane four metres off.
+    rnd = random.Random(5)
+    ends = [(f"n{k:03d}", 100 + rnd.random(), 100 + rnd.random()) for k in range(400)] + [("far", 104.0, 100.5)]
+    links = touching_links(spark.createDataFrame(ends, "k string, x double, y double"), "k", "x", "y", 5.0)
+    assert links.count() <= 410
+    nodes = spark.createDataFrame([(k,) for k, _, _ in ends], "node string")
+    assert {r.component for r in connected_components(nodes, links).collect()} == {"far"}
+
+
 def test_chain_component_converges(spark):
     # A long chain: label propagation would need one round per link.
     nodes = spark.createDataFrame([(f"c{i:04d}",) for i in range(300)], "node string")

@@ -150,17 +150,29 @@ def within_on_sphere(
     return pairs.withColumn("distance_m", d).where(F.col("distance_m") <= F.lit(radius_m)).drop("_c0", "_c1", "_c2", "_qlat", "_qlon")
 
 
-def pairs_within_planar(points: DataFrame, key: str, x: str, y: str, radius_m: float) -> DataFrame:
-    """All pairs of distinct-key rows whose planar distance is at most ``radius_m``: (a, b) keys."""
-    p = points.select(F.col(key).alias("_k"), F.col(x).alias("_x"), F.col(y).alias("_y"))
-    cells = _cells([F.col("_x"), F.col("_y")], radius_m)
-    p = p.select("*", cells[0].alias("_c0"), cells[1].alias("_c1"))
-    q = _search_cells(p, ["_c0", "_c1"], 2, 1).select(
-        F.col("_k").alias("_a"), F.col("_x").alias("_ax"), F.col("_y").alias("_ay"), "_c0", "_c1"
-    )
-    pairs = q.join(p, ["_c0", "_c1"]).where(F.col("_a") != F.col("_k"))
-    pairs = pairs.where(planar_m(F.col("_ax"), F.col("_ay"), F.col("_x"), F.col("_y")) <= F.lit(radius_m))
-    return pairs.select(F.col("_a").alias("a"), F.col("_k").alias("b")).distinct()
+def touching_links(points: DataFrame, key: str, x: str, y: str, radius_m: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same keys as all pairs of points within ``radius_m`` would.
+
+    Points in one cell of half that side always touch, so each is linked to the cell's
+    smallest key only.  Neighbouring cells get one link if any of their points touch;
+    points at the same spot are compared once.
+    """
+    work_dir(points.sparkSession)
+    cells = _cells([F.col(x), F.col(y)], radius_m / 2)
+    p = points.select(
+        F.col(key).alias("b"), F.col(x).alias("_x"), F.col(y).alias("_y"), cells[0].alias("_c0"), cells[1].alias("_c1")
+    ).checkpoint()
+    p = p.join(p.groupBy("_c0", "_c1").agg(F.min("b").alias("a")), ["_c0", "_c1"])
+    spots = p.select("a", "_x", "_y", "_c0", "_c1").distinct()
+    # Each pair of cells meets once: from the one that comes first.
+    ahead = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)]
+    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ahead])
+    near = spots.withColumn("_o", F.explode(offsets)).select(
+        F.col("a").alias("b"), F.col("_x").alias("_bx"), F.col("_y").alias("_by"),
+        (F.col("_c0") + F.col("_o.i")).alias("_c0"), (F.col("_c1") + F.col("_o.j")).alias("_c1"))
+    across = near.join(spots, ["_c0", "_c1"]).where(
+        planar_m(F.col("_bx"), F.col("_by"), F.col("_x"), F.col("_y")) <= F.lit(radius_m))
+    return p.select("a", "b").unionByName(across.select("a", "b")).where("a <> b").distinct()
 
 
 def nearest_segment_planar(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from urbanflow.functions.geo import polyline_length_m
 from urbanflow.operators.components import connected_components
 from urbanflow.operators.sequences import with_runs
-from urbanflow.operators.spatial import pairs_within_planar
+from urbanflow.operators.spatial import touching_links
 from urbanflow.plans.common import lane_messages, rack_messages
 
 # Reference SQL: valid rack messages decoded from the raw JSON (numeric capacity,
@@ -267,7 +267,7 @@ def lane_components(spark: SparkSession, source_dir: str, touch_m: float = 5.0)
         "lane_id",
         F.explode(F.array(F.get(F.col("utm_line"), 0), F.get(F.col("utm_line"), F.size("utm_line") - 1))).alias("p"),
     ).select("lane_id", F.get(F.col("p"), 0).alias("x"), F.get(F.col("p"), 1).alias("y"))
-    edges = pairs_within_planar(ends, "lane_id", "x", "y", touch_m)
+    edges = touching_links(ends, "lane_id", "x", "y", touch_m)
     comp = connected_components(lanes.select(F.col("lane_id").alias("node")), edges)
     j = lanes.join(comp.withColumnRenamed("node", "lane_id"), "lane_id")
     sizes = j.groupBy("component").agg(
