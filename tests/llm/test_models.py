@@ -80,6 +80,18 @@ def test_outliers_cannot_hide_behind_each_other(spark):
     assert all(kept[i] for i in range(160)) and not any(kept[i] for i in range(160, 200))
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """Texts are made up: clean ones from many small sources, and junk alone in its source or language."""
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(4000)]
+    rows = [(i, " ".join(rng.choice(words, 200)), "en", f"s{i % 20}") for i in range(100)]
+    rows += [(100 + i, " ".join(w + "###" for w in rng.choice(words, 200)), lang, source)
+             for i, (lang, source) in enumerate([("en", "s0"), ("en", "junk"), ("en", None), ("fr", "junk"), (None, None)])]
+    found = {r["doc_id"]: r for r in quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(r["distance"] is not None for r in found.values())
+    assert all(found[i]["kept"] for i in range(100)) and not any(found[i]["kept"] for i in range(100, 105))
+
+
 def test_chi_square_quantile():
     assert quality.chi_square_quantile(0.95, 4) == pytest.approx(9.4877, abs=1e-3)
     assert quality.chi_square_quantile(0.99, 8) == pytest.approx(20.0902, abs=1e-3)

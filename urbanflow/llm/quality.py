@@ -5,6 +5,7 @@ and the shares of symbols, repeated lines and repeated phrases, each transformed
 an even spread.  For every language and source the minimum-covariance-determinant method
 finds the centre and covariance of the most compact share of documents, so junk cannot
 shift them.  Documents at a large Mahalanobis distance from their group's centre go.
+Groups too small for an estimate are measured by that of their language, or of all documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _AXES = ("word_length", "symbols", "dup_lines", "repeats")
 # Spread below which differences on an axis do not count as unusual.
 _LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.06, "dup_lines": 0.12, "repeats": 0.12}
 
+_GROUP = ("level", "lang", "source")
+_ALL = 2
+
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 
 
@@ -98,9 +102,9 @@ def _inverter(core_share: float):
             covariance = products - means[:, :, None] * means[:, None, :]
             inverse = np.linalg.inv(scale * covariance + floor).reshape(-1, axes * axes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), batch.column("source"), pa.array(means.tolist(), pa.list_(pa.float64())),
+                [*map(batch.column, _GROUP), pa.array(means.tolist(), pa.list_(pa.float64())),
                  pa.array(inverse.tolist(), pa.list_(pa.float64()))],
-                names=["lang", "source", "centre", "inverse"],
+                names=[*_GROUP, "centre", "inverse"],
             )
 
     return run
@@ -111,48 +115,70 @@ def _distance(axes: int) -> Column:
     return sum(off[i] * off[j] * F.get("inverse", F.lit(i * axes + j)) for i in range(axes) for j in range(axes))
 
 
-def _with_estimates(points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
-    own = estimates.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return points.join(own, same, how).drop("_lang", "_source").withColumn("distance", _distance(len(_AXES)))
+def _groups() -> Column:
+    """The groups of a document, narrowest first: its language and source, its language, all documents."""
+    none = F.lit(None).cast("string")
+    names = [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)]
+    return F.array(*[
+        F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source")) for level, (lang, source) in enumerate(names)
+    ])
+
+
+def _join_groups(rows: DataFrame, values: DataFrame, by: tuple[str, ...] = _GROUP, how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of ``values`` for the same group, where null names are equal."""
+    own = values.withColumnsRenamed({c: f"_{c}" for c in by})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    return rows.join(own, same, how).drop(*[f"_{c}" for c in by])
 
 
 def robust_estimates(points: DataFrame, core_share: float = 0.75, steps: int = 4, min_rows: int = 50) -> DataFrame:
-    """``centre`` and ``inverse`` covariance of each ``lang`` and ``source``.
+    """``centre`` and ``inverse`` covariance of each group: ``level``, ``lang`` and ``source``.
 
-    Starts from medians.  Every step keeps the ``core_share`` of a group that lies nearest
-    to its centre and takes the centre and covariance of these, which never raises the
-    determinant.  All sums are grouped aggregates over all documents.  Groups with fewer
-    than ``min_rows`` documents get no estimate.
+    Level 0 groups share language and source, level 1 the language, and level 2 is all
+    documents.  Starts from medians.  Every step keeps the ``core_share`` of a group that
+    lies nearest to its centre and takes the centre and covariance of these, which never
+    raises the determinant.  All sums are grouped aggregates over all documents.  Groups
+    with fewer than ``min_rows`` documents get no estimate, except for all documents.
     """
+    members = points.select(F.inline(_groups()), *_AXES)
     spread = F.array(*[F.lit(1 / _LEAST_SPREAD[a] ** 2 if a == b else 0.0) for a in _AXES for b in _AXES])
     medians = F.array(*[F.percentile_approx(a, 0.5, 1000) for a in _AXES])
-    estimates = points.groupBy("lang", "source").agg(medians.alias("centre"), F.count("*").alias("n"))
-    estimates = estimates.where(F.col("n") >= min_rows).select("lang", "source", "centre", spread.alias("inverse"))
+    estimates = members.groupBy(*_GROUP).agg(medians.alias("centre"), F.count("*").alias("n"))
+    estimates = estimates.where((F.col("n") >= min_rows) | (F.col("level") == _ALL)).select(*_GROUP, "centre", spread.alias("inverse"))
     for _ in range(steps):
         estimates = written(estimates, "estimates")
-        near = _with_estimates(points, estimates)
-        edge = near.groupBy("lang", "source").agg(F.percentile_approx("distance", core_share, 1000).alias("edge"))
-        core = _with_estimates(points, estimates.join(
-            edge.withColumnsRenamed({"lang": "_l", "source": "_s"}),
-            F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")),
-        ).drop("_l", "_s")).where("distance <= edge")
-        moments = core.groupBy("lang", "source").agg(
+        near = _join_groups(members, estimates).withColumn("distance", _distance(len(_AXES)))
+        edge = near.groupBy(*_GROUP).agg(F.percentile_approx("distance", core_share, 1000).alias("edge"))
+        core = _join_groups(members, _join_groups(estimates, edge)).withColumn("distance", _distance(len(_AXES))).where("distance <= edge")
+        moments = core.groupBy(*_GROUP).agg(
             F.array(*[F.avg(a) for a in _AXES]).alias("means"),
             F.array(*[F.avg(F.col(a) * F.col(b)) for a in _AXES for b in _AXES]).alias("products"),
         )
-        estimates = moments.mapInArrow(_inverter(core_share), "lang string, source string, centre array<double>, inverse array<double>")
+        estimates = moments.mapInArrow(
+            _inverter(core_share), "level int, lang string, source string, centre array<double>, inverse array<double>"
+        )
     return written(estimates, "estimates")
 
 
+def narrowest_estimates(points: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``centre`` and ``inverse`` for every ``lang`` and ``source``, from the narrowest group that has an estimate."""
+    pairs = points.select("lang", "source").distinct()
+    groups = pairs.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), F.inline(_groups()))
+    found = _join_groups(groups, estimates).groupBy("own_lang", "own_source").agg(
+        F.min_by(F.struct("centre", "inverse"), "level").alias("narrowest")
+    )
+    return found.select(F.col("own_lang").alias("lang"), F.col("own_source").alias("source"), "narrowest.*")
+
+
 def quality(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, regular: float = 1 - 1e-9) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept`` of every row.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``most_repeated`` of them in
     repeated phrases.  Others are kept unless their squared distance from their group's
-    centre exceeds the ``regular`` quantile of the chi-square distribution, or the group is
-    too small for an estimate.  Null texts have no words and fail.  A null language or
-    source is a group of its own.  Repeated rows are each judged; other columns are ignored.
+    centre exceeds the ``regular`` quantile of the chi-square distribution.  Distances are
+    null only if no document passes the base rules.  Null texts have no words and fail.  A
+    null language or source is a group of its own.  Repeated rows are each judged; other
+    columns are ignored.
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
@@ -168,10 +194,9 @@ def quality(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, re
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))),
         "text-counts",
     )
-    estimates = robust_estimates(points.where(~F.col("base_failed")))
-    judged = _with_estimates(points, estimates, "left")
-    limit = chi_square_quantile(regular, len(_AXES))
-    usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
+    estimates = narrowest_estimates(points, robust_estimates(points.where(~F.col("base_failed"))))
+    judged = _join_groups(points, estimates, ("lang", "source"), "left").withColumn("distance", _distance(len(_AXES)))
+    usual = F.col("distance") <= chi_square_quantile(regular, len(_AXES))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & usual).alias("kept"), "distance",
