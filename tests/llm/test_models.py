@@ -92,6 +92,29 @@ def test_small_groups_are_judged_by_wider_ones(spark):
     assert all(found[i]["kept"] for i in range(100)) and not any(found[i]["kept"] for i in range(100, 105))
 
 
+def test_labelled_documents(spark, documents, data_dir):
+    labels = read_table(spark, os.path.join(data_dir, "sf0.01"), "labels")
+    found = quality.quality(documents).where("not base_failed").join(labels, "doc_id").collect()
+    assert {r["quality"] for r in found} == {0, 1}
+    assert all(r["kept"] == (r["quality"] == 1) for r in found)
+
+
+def test_one_unusual_share_is_enough(spark):
+    """Texts are made up: clean ones, one with 5% symbols, one with 40% repeated lines, and a short one with a line twice."""
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefgh"), rng.integers(4, 7))) for _ in range(4000)]
+    lines = lambda n, size: [" ".join(rng.choice(words, size)) for _ in range(n)]
+    texts = ["\n".join(lines(40, 10)) for _ in range(60)]
+    symbols = " ".join(w + "#" * (i % 4 == 0) for i, w in enumerate(rng.choice(words, 400)))
+    repeated = "\n".join(lines(30, 20) + ["ab cd"] * 21)
+    short = lines(2, 25)
+    texts += [symbols, repeated, "\n".join([*short, "see the page", "see the page"])]
+    rows = [(i, text, "en", "s") for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r for r in quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert [i for i, r in sorted(found.items()) if not r["kept"]] == [60, 61]
+
+
 def test_chi_square_quantile():
     assert quality.chi_square_quantile(0.95, 4) == pytest.approx(9.4877, abs=1e-3)
     assert quality.chi_square_quantile(0.99, 8) == pytest.approx(20.0902, abs=1e-3)

@@ -25,7 +25,9 @@ _WINDOW = 3
 
 _AXES = ("word_length", "symbols", "dup_lines", "repeats")
 # Spread below which differences on an axis do not count as unusual.
-_LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.06, "dup_lines": 0.12, "repeats": 0.12}
+_LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.04, "dup_lines": 0.12, "repeats": 0.12}
+# Added to the size of a text, as one repeated line among three says little about how it is written.
+_WEAK_LINES, _WEAK_WORDS = 10, 100
 
 _GROUP = ("level", "lang", "source")
 _ALL = 2
@@ -170,7 +172,7 @@ def narrowest_estimates(points: DataFrame, estimates: DataFrame) -> DataFrame:
     return found.select(F.col("own_lang").alias("lang"), F.col("own_source").alias("source"), "narrowest.*")
 
 
-def quality(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, regular: float = 1 - 1e-9) -> DataFrame:
+def quality(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, regular: float = 0.999) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept`` of every row.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``most_repeated`` of them in
@@ -185,12 +187,12 @@ def quality(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, re
         F.col("source").cast("string").alias("source"), F.col("text").alias("_text"),
     )
     counted = rows.mapInArrow(_counter, f"doc_id long, lang string, source string, {_COUNTS}")
-    share = lambda part, whole: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+    share = lambda part, whole: F.sqrt(F.col(part) / F.greatest(whole, F.lit(1)))
     points = written(
         counted.withColumn("word_length", F.log(F.greatest(F.col("word_chars"), F.lit(1)) / F.greatest("n_words", F.lit(1))))
-        .withColumn("symbols", share("n_symbols", "word_chars"))
-        .withColumn("dup_lines", share("n_dup_lines", "n_lines"))
-        .withColumn("repeats", share("n_repeat_words", "n_words"))
+        .withColumn("symbols", share("n_symbols", F.col("word_chars")))
+        .withColumn("dup_lines", share("n_dup_lines", F.col("n_lines") + _WEAK_LINES))
+        .withColumn("repeats", share("n_repeat_words", F.col("n_words") + _WEAK_WORDS))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))),
         "text-counts",
     )
