@@ -26,6 +26,9 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
         F.sha2(span_text(F.col("base_spans"), secrets.KINDS), 256).alias("base_sha256"),
         span_text(F.col("spans"), secrets.KINDS).alias("spans"), "n_live", "n_copied",
+        F.array_join(F.zip_with(
+            F.split(span_text(F.col("owned_spans"), secrets.KINDS), ","), "owned_spans.ownership", lambda span, owners: F.concat_ws(":", span, owners)
+        ), ",").alias("owned_spans"),
     )
 
 
