@@ -73,6 +73,20 @@ def test_hourly_stream_equals_batch(spark, split_source, scratch):
     assert s == b
 
 
+def test_hourly_stream_counts_readings_that_come_days_late(spark, split_source, scratch):
+    """Dates and changed values are made up for the test: a week-old batch after a recent one, then new copies of its readings."""
+    rows = read_messages(spark, split_source, "intensity").orderBy("msg_id").limit(200)
+    old = rows.withColumn("value", F.regexp_replace("value", "2026-03-1[0-9]", "2026-03-12"))
+    recent = rows.withColumn("msg_id", F.col("msg_id") + 10**9).withColumn("value", F.regexp_replace("value", "2026-03-1[0-9]", "2026-03-20"))
+    changed = old.limit(20).withColumn("msg_id", F.col("msg_id") + 2 * 10**9).withColumn(
+        "value", F.regexp_replace("value", r'("intensidad": ?"?)([0-9])', "$19$2"))
+    for part in (recent, old, changed):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/{FEED_TABLES['intensity']}.parquet")
+        streamed = state_jobs.intensity_hourly_stream(spark, f"{scratch}/in", root=f"{scratch}/h")
+        assert _sorted(streamed.drop("avg_intensity")) == _sorted(intensity.intensity_hourly(spark, f"{scratch}/in").drop("avg_intensity"))
+    assert streamed.where("hour < '2026-03-13'").count() > 0
+
+
 def test_dedup_stream_equals_batch(spark, split_source, scratch):
     streamed = state_jobs.message_dedup_stream(spark, split_source, root=f"{scratch}/d")
     batch = ingest.message_dedup(spark, split_source)

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanflow.functions.times import iso_instant
+from urbanflow.functions.times import iso_instant, utc_date, utc_hour
 from urbanflow.operators import feeds as FD
 from urbanflow.plans import racks_lanes as RL
 from urbanflow.plans import stations as ST
 from urbanflow.plans import traffic as TR
+from urbanflow.plans.intensity import hourly_totals
 from urbanflow.session import job_dir
 from urbanflow.sources.messages import FEEDS, spread, stream_messages
 from urbanflow.streaming.storage import VersionedTable, read_parquet_or_empty, source_tag
@@ -177,48 +178,51 @@ HOURLY_SCHEMA = "punto_medida string, hour timestamp, readings bigint, total dou
 
 
 def intensity_hourly_stream(
-    spark: SparkSession, source_dir: str, lateness: str = "48 hours", root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, root: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly per-sensor totals kept up to date while readings stream in.
 
-    Readings are deduplicated by (punto_medida, modified) in streaming state bounded
-    by an event-time watermark of ``lateness``; republished copies carry the same
-    payload, so the first copy stands for all.  The hourly aggregate runs in update
-    mode and each batch's updated rows replace the stored rows of their keys.
+    Each batch adds its readings to a table laid out by day, and only the hours it
+    touched are computed again, from all their readings.  However late a reading comes,
+    it counts; of its copies the one with the largest ``msg_id`` does, so a batch that is
+    run again changes nothing.
     """
     base = root or job_dir(spark, "streams", source_tag(source_dir), "intensity_hourly")
+    readings = f"{base}/readings"
     table = VersionedTable(spark, f"{base}/table")
-    readings = (
-        FD.valid(FD.decode("intensity", stream_messages(spark, source_dir, "intensity", max_files_per_trigger)))
-        .withColumn("event_time", iso_instant(F.col("timestamp")))
-        .where(F.col("event_time").isNotNull() & F.col("punto_medida").isNotNull())
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["punto_medida", "timestamp", "event_time"])
-        .where(F.col("intensidad") >= 0)
-    )
-    hourly = readings.groupBy("punto_medida", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("intensidad").alias("total"),
-        F.avg("intensidad").alias("avg_intensity"), F.max("intensidad").alias("max_intensity"),
-    ).select("punto_medida", F.col("w.start").alias("hour"), "readings", "total", "avg_intensity", "max_intensity")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        new = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        both = new if prev is None else prev.unionByName(new)
-        latest = both.groupBy("punto_medida", "hour").agg(F.max_by(F.struct(*both.columns), F.col("_batch")).alias("r"))
-        table.write(latest.select("r.*"), batch_id)
+        new = (
+            FD.valid(FD.decode("intensity", spread(batch)))
+            .withColumn("event_time", iso_instant(F.col("timestamp")))
+            .where(F.col("event_time").isNotNull() & F.col("punto_medida").isNotNull())
+            .select("punto_medida", F.col("timestamp").alias("modified"), "event_time", "msg_id", "intensidad",
+                    utc_hour(F.col("event_time")).alias("hour"), utc_date(F.col("event_time")).alias("day"))
+            .persist()
+        )
+        try:
+            new.repartition("day", F.pmod(F.xxhash64("punto_medida"), F.lit(16))).write.mode("append").partitionBy("day").parquet(readings)
+            touched = new.select("punto_medida", "hour", "day").distinct()
+            stored = spark.read.schema(new.schema).parquet(readings)
+            latest = stored.join(touched, ["punto_medida", "hour", "day"], "left_semi").groupBy(
+                "punto_medida", "modified", "event_time"
+            ).agg(F.max_by("intensidad", "msg_id").alias("intensidad"))
+            hours = hourly_totals(latest.where(F.col("intensidad") >= 0))
+            prev = table.read(before=batch_id)
+            kept = None if prev is None else prev.join(touched, ["punto_medida", "hour"], "left_anti")
+            table.write(hours if kept is None else kept.unionByName(hours), batch_id)
+        finally:
+            new.unpersist()
 
     q = (
-        hourly.writeStream.queryName(_name("intensity_hourly", source_tag(source_dir)))
-        .outputMode("update").option("checkpointLocation", f"{base}/_checkpoint")
+        stream_messages(spark, source_dir, "intensity", max_files_per_trigger)
+        .writeStream.queryName(_name("intensity_hourly", source_tag(source_dir)))
+        .option("checkpointLocation", f"{base}/_checkpoint")
         .foreachBatch(sink).trigger(availableNow=True).start()
     )
     _await(q)
     current = table.read()
-    if current is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return current.drop("_batch")
+    return spark.createDataFrame([], HOURLY_SCHEMA) if current is None else current
 
 
 # ---------------------------------------------------------------- event-time windows
