@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import bpe, language, lines, mixing, neighbours, quality, secrets, simhash, token_counts, token_files
+from urbanflow.llm import (
+    bpe, divergence, embedding_duplicates, language, lines, mixing, neighbours, quality, secrets, simhash, token_counts, token_files,
+)
 from urbanflow.llm.common import new_folder, read_table, span_text
 
 
@@ -101,3 +103,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of tokens of every document, and whether it exceeds a context of 1,024."""
     return token_counts.count_tokens(read_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def vector_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links between vectors of a cosine of at least 0.95, and the groups that they form."""
+    return embedding_duplicates.near_duplicates(read_table(spark, source_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and each source's typical words."""
+    return divergence.source_divergence(read_table(spark, source_dir, "documents"))
