@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -116,8 +117,8 @@ def _compare_block(block: pa.Table) -> pa.Table:
 
     Rows without a term name the sources, with their ``size`` and the number of ``terms`` of the language.
     """
-    named = pa.compute.is_null(block["term"])
-    sources, rows = block.filter(named), block.filter(pa.compute.invert(named))
+    named = pc.is_null(block["term"])
+    sources, rows = block.filter(named), block.filter(pc.invert(named))
     encoded = rows["term"].combine_chunks().dictionary_encode()
     ids, counts = encoded.indices.to_numpy().astype(np.int64), rows["n"].to_numpy()
     owner, width = np.array(rows["source"].to_pylist(), object), -(-len(encoded.dictionary) // 64)
@@ -142,7 +143,8 @@ def _pair_distances(terms: DataFrame, sources: DataFrame) -> DataFrame:
     dealt = banded.join(blocks, ["lang", "band"]).withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
     named = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(sources, "lang")
     rows = dealt.select(*key, "source", "term", "n").unionByName(named.select(*key, "source", "size", "terms"), allowMissingColumns=True)
-    compared = rows.groupBy(*key).applyInArrow(_compare_block, "lang string, source string, other string, value long")
+    # The join leaves a band's terms together; its blocks go to different tasks.
+    compared = rows.repartition(*key).groupBy(*key).applyInArrow(_compare_block, "lang string, source string, other string, value long")
     both = compared.withColumn("way", F.explode(F.array(
         F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item"))
     ))).groupBy("lang", "way.source", "way.item").agg(F.sum("value").alias("value"))

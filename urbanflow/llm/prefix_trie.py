@@ -13,6 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ def _build_shard(shard: pa.Table) -> pa.Table:
     tokens are those of the deeper nodes alone.
     """
     shard = shard.combine_chunks()
-    paths, lengths = shard["path"].combine_chunks(), pa.compute.list_value_length(shard["path"]).to_numpy()
+    paths, lengths = shard["path"].combine_chunks(), pc.list_value_length(shard["path"]).to_numpy()
     turns = paths.flatten().dictionary_encode()
     symbols, names = turns.indices.to_numpy(zero_copy_only=False).astype(np.int64), turns.dictionary.to_pylist()
     starts = np.cumsum(lengths) - lengths
