@@ -187,3 +187,36 @@ def test_one_parse_per_message_in_plan(spark, feed, payload):
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert docs.count() == 1
+
+
+@pytest.mark.parametrize("coordinates", [[[5.0, 4427876.9]], [[457320.0, -1.0]], [[457320.0, 4427876.9], [1e6, 4427876.9]]])
+def test_lane_outside_the_projection_is_rejected(spark, coordinates):
+    assert _run(spark, "lanes", [_with(LANE, "geometry.coordinates", coordinates)])[0].reason == "coordinates out of UTM range"
+
+
+@pytest.mark.parametrize("tail", [' junk', ',"~end"] junk', ',1] junk', ']', '{}'])
+def test_text_after_a_message_or_line_is_rejected(spark, tail):
+    assert _run(spark, "intensity", [json.dumps(INTENSITY) + tail])[0].reason == "not a JSON object"
+    line = _with(TRAFFIC, "coordinates", TRAFFIC["coordinates"] + tail)
+    assert _run(spark, "traffic", [line])[0].reason == "coordinates not an array of vertices"
+
+
+def test_second_line_in_coordinate_text_is_rejected(spark):
+    for tail in (",[]] junk", ",[[0]]] junk"):
+        assert _run(spark, "traffic", [_with(TRAFFIC, "coordinates", TRAFFIC["coordinates"] + tail)])[0].reason is not None
+
+
+@pytest.mark.parametrize("feed, payload, field, column", [
+    ("stations", STATION, "name", "name"), ("traffic", TRAFFIC, "uri", "uri"), ("parking", PARKING, "properties.tipo", "tipo"),
+    ("intensity", INTENSITY, "angulo", "angulo"),
+])
+def test_numbers_in_text_fields_keep_their_digits(spark, feed, payload, field, column):
+    text = json.dumps(_with(payload, field, "@"))
+    written = ["1.50", "12.0", "-0.10", "1e3", "7", "1.0"]
+    rows = _run(spark, feed, [text.replace('"@"', n) for n in written] + [_with(payload, field, {"b": 1, "a": "x"})])
+    assert [r[column] for r in rows] == [*written, '{"b":1,"a":"x"}']
+
+
+def test_number_beside_a_string_that_looks_like_numbers(spark):
+    row = _run(spark, "intensity", [json.dumps(dict(INTENSITY, uri="a, 5, b", angulo="@")).replace('"@"', "2.5")])[0]
+    assert (row.angulo, row.uri, row.reason) == ("2.5", "a, 5, b", None)

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import messages
 from urbanflow.plans import ingest, intensity, maps, racks_lanes, stations, traffic
 from urbanflow.streaming import feed_jobs
 
@@ -36,7 +37,7 @@ def test_keys_are_unique(spark, odd):
         (racks_lanes.rack_catalog, ["id"]), (racks_lanes.lane_catalog, ["lane_id"]),
         (stations.station_status_intervals, ["uid", "start"]), (traffic.congestion_episodes, ["idtramo", "start"]),
         (racks_lanes.rack_history, ["id", "valid_from"]), (ingest.rejected_messages, ["feed", "msg_id"]),
-        (ingest.snapshot_split, ["snapshot_id", "position"]), (ingest.state_codes, ["raw"]),
+        (ingest.snapshot_split, ["snapshot_id", "position"]), (ingest.state_codes, ["raw", "code"]),
     ]
     for fn, keys in cases:
         assert _unique(fn(spark, odd), keys), fn.__name__
@@ -188,3 +189,12 @@ def test_state_shares_shuffle_counts_only(spark, odd):
     assert plan.count("Exchange") <= 2
     # No line is reprojected for a count of states.
     assert "cosh" not in plan.lower() and "SortAggregate" not in plan
+
+
+def test_number_and_text_states_have_codes_of_their_own(spark, scratch):
+    # Made-up messages: the same state once as a number, once as text.
+    for table, wrap in (("traffic_msgs", '{"estado": %s}'), ("lane_msgs", '{"properties": {"estado": %s}}')):
+        texts = [wrap % state for state in ("-1", '"-1"', '"-1"', "1.50", '"07"', "null")]
+        messages(spark, texts).write.parquet(f"{scratch}/{table}.parquet")
+    found = {(r["raw"], r["code"], r["messages"]) for r in ingest.state_codes(spark, scratch).collect()}
+    assert found == {("-1", -1, 2), ("-1", 0, 4), ("1.50", 0, 2), ("07", 7, 2)}

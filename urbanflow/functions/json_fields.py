@@ -8,6 +8,8 @@ each value (a quoted number is a string, not a number).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("BIGINT",)
 NULL_TYPE = "VOID"
 
-# Marks the end of a message while it is parsed.
-_END = "~end"
+# Marks the end of a text while it is parsed; drawn anew per process, so that no text can hold it.
+END_MARK = secrets.randbits(52)
+
+# A JSON string, or else a number: what stands outside of strings.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*)'
 
 
 def parse(value: Column | str) -> Column:
@@ -26,8 +31,8 @@ def parse(value: Column | str) -> Column:
     therefore parsed as the first of exactly two array elements, the second a known mark.
     """
     col = F.col(value) if isinstance(value, str) else value
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{_END}"]'))))
-    whole = lambda v: (field(v, "$[1]", "string") == _END) & field(v, "$[2]").isNull()
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), col, F.lit(f",{END_MARK}]"))))
+    whole = lambda v: (field(v, "$[1]", "bigint") == END_MARK) & field(v, "$[2]").isNull()
     return F.get(F.transform(parsed, lambda v: F.when(whole(v), field(v, "$[0]"))), 0)
 
 
@@ -77,19 +82,32 @@ def text(v: Column, path: str) -> Column:
     return field(v, path, "string")
 
 
-def json_text(v: Column, value: Column | str, path: str) -> Column:
-    """Like ``text``, but a number keeps its fraction (``2.0``, not ``2``) and an object its member order.
-
-    The variant has neither, so the message text ``value`` is read again where there is such a value.
-    """
-    names = path.split(".")[1:]
+def _member(value: Column, names: list[str]) -> Column:
+    """A member's text as ``from_json`` reads it."""
     schema = "string"
     for name in reversed(names):
         schema = f"struct<`{name}`: {schema}>"
-    raw = F.from_json(value, schema)
+    member = F.from_json(value, schema)
     for name in names:
-        raw = raw[name]
-    return F.when(json_type(v, path).rlike("^(DECIMAL|DOUBLE|OBJECT|ARRAY)"), raw).otherwise(text(v, path))
+        member = member[name]
+    return member
+
+
+def json_text(v: Column, value: Column | str, path: str) -> Column:
+    """Like ``text``, but a number keeps its digits as written (``1.50``, not ``1.5``) and an object its member order.
+
+    The variant has neither, so the message text ``value`` is read again where there is such a value.
+    Numbers are put in quotes first, which keeps their digits.
+    """
+    names, value = path.split(".")[1:], F.col(value) if isinstance(value, str) else value
+    # Each match gets two control characters, which JSON text cannot hold: side by side after a string, around a number.
+    marked = F.regexp_replace(value, _STRING_OR_NUMBER, "$1\x01$2\x01")
+    quoted = F.translate(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01", '"')
+    kind = json_type(v, path)
+    return (
+        F.when(is_number_type(kind) & (kind != "BIGINT"), _member(quoted, names))
+        .when(kind.rlike("^(OBJECT|ARRAY)"), _member(value, names)).otherwise(text(v, path))
+    )
 
 
 def numbers_array(v: Column, path: str, min_len: int = 0) -> tuple[Column, Column]:

@@ -59,6 +59,12 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return out.otherwise(F.lit(None).cast("string"))
 
 
+def _located(df: DataFrame, easting: str, northing: str, zone: int, northern: bool) -> DataFrame:
+    """Evaluate the reprojected position once per row into a struct column ``_at``."""
+    lat, lon = utm_to_latlon(F.col(easting), F.col(northing), zone, northern)
+    return df.select("*", F.explode(F.array(F.struct(lat.alias("lat"), lon.alias("lon")))).alias("_at"))
+
+
 def _require_keys(v: Column, paths: list[str]) -> list[tuple[Column, str]]:
     return [(J.present(v, p), f"missing key {p[2:]}") for p in paths]
 
@@ -102,10 +108,10 @@ def decode_stations(messages: DataFrame) -> DataFrame:
 def _vertices(text: Column) -> Column:
     """Vertices of a text that is one JSON array of arrays of numbers; null for any other text.
 
-    An empty array is put after the text, so that anything following the first value shows.
+    A mark is put after the text, so that anything following the first value shows.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<array<double>>>")
-    whole = lambda a: (F.size(a) == 2) & (F.size(F.get(a, 1)) == 0)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",[[{J.END_MARK}]]]")), "array<array<array<double>>>")
+    whole = lambda a: (F.size(a) == 2) & (F.get(F.get(F.get(a, 1), 0), 0) == float(J.END_MARK))
     return F.get(F.transform(F.array(parsed), lambda a: F.when(whole(a), F.get(a, 0))), 0)
 
 
@@ -135,12 +141,12 @@ def decode_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -
     ]
     return df.select(
         "*",
-        J.text(v, "$.idtramo").alias("idtramo"),
-        J.text(v, "$.denominacion").alias("denominacion"),
-        J.text(v, "$.modified").alias("modified"),
+        J.json_text(v, "value", "$.idtramo").alias("idtramo"),
+        J.json_text(v, "value", "$.denominacion").alias("denominacion"),
+        J.json_text(v, "value", "$.modified").alias("modified"),
         estado.alias("estado"),
         line_shape(utm_line_to_lonlat(line, zone, northern)).alias("location"),
-        J.text(v, "$.uri").alias("uri"),
+        J.json_text(v, "value", "$.uri").alias("uri"),
         line.alias("utm_line"),
         _first_failure(checks).alias("reason"),
     ).drop("_p")
@@ -161,10 +167,13 @@ def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -
         ),
         coords_ok=coords_ok,
         coords=coords,
+        easting=F.get(coords, 0),
+        northing=F.get(coords, 1),
     )
+    df = _located(df, "_p.easting", "_p.northing", zone, northern)
     plazas, coords_ok, coords = F.col("_p.plazas"), F.col("_p.coords_ok"), F.col("_p.coords")
-    easting, northing = F.get(coords, 0), F.get(coords, 1)
-    lat, lon = utm_to_latlon(easting, northing, zone, northern)
+    easting, northing = F.col("_p.easting"), F.col("_p.northing")
+    lat, lon = F.col("_at.lat"), F.col("_at.lon")
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (plazas.isNotNull(), "plazas not a number"),
         (coords_ok, "coordinates not an array of two or more numbers"),
@@ -172,17 +181,17 @@ def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -
     ]
     return df.select(
         "*",
-        J.text(v, "$.type").alias("type"),
+        J.json_text(v, "value", "$.type").alias("type"),
         plazas.alias("plazas"),
-        J.text(v, "$.properties.tipo").alias("tipo"),
-        J.text(v, "$.properties.id").alias("id"),
+        J.json_text(v, "value", "$.properties.tipo").alias("tipo"),
+        J.json_text(v, "value", "$.properties.id").alias("id"),
         J.text(v, "$.geometry.type").alias("geotype"),
         coords.alias("coordinates"),
         point_text(lat, lon).alias("location"),
         lat.alias("latitude"),
         lon.alias("longitude"),
         _first_failure(checks).alias("reason"),
-    ).drop("_p")
+    ).drop("_p", "_at")
 
 
 def _number_field(v: Column, path: str) -> Column:
@@ -203,8 +212,9 @@ def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True)
         ycoord=_number_field(v, "$.ycoord"),
         xcoord=_number_field(v, "$.xcoord"),
     )
+    df = _located(df, "_p.ycoord", "_p.xcoord", zone, northern)
     intensidad, ycoord, xcoord = F.col("_p.intensidad"), F.col("_p.ycoord"), F.col("_p.xcoord")
-    lat, lon = utm_to_latlon(ycoord, xcoord, zone, northern)
+    lat, lon = F.col("_at.lat"), F.col("_at.lon")
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (intensidad.isNotNull(), "intensidad not a number"),
         (ycoord.isNotNull(), "ycoord not a number"),
@@ -213,18 +223,18 @@ def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True)
     ]
     return df.select(
         "*",
-        J.text(v, "$.modified").alias("timestamp"),
+        J.json_text(v, "value", "$.modified").alias("timestamp"),
         intensidad.alias("intensidad"),
-        J.text(v, "$.punto_medida").alias("punto_medida"),
-        J.text(v, "$.angulo").alias("angulo"),
+        J.json_text(v, "value", "$.punto_medida").alias("punto_medida"),
+        J.json_text(v, "value", "$.angulo").alias("angulo"),
         ycoord.alias("ycoord"),
         xcoord.alias("xcoord"),
-        J.text(v, "$.uri").alias("uri"),
+        J.json_text(v, "value", "$.uri").alias("uri"),
         point_text(lat, lon).alias("location"),
         lat.alias("latitude"),
         lon.alias("longitude"),
         _first_failure(checks).alias("reason"),
-    ).drop("_p")
+    ).drop("_p", "_at")
 
 
 def decode_lanes(
@@ -253,6 +263,7 @@ def decode_lanes(
         (p["estado"].isNotNull(), "properties.estado out of range"),
         (p["geotype"] == "LineString", "geometry is not a LineString"),
         (p["line_ok"], "coordinates not an array of vertices of two or more numbers"),
+        (F.forall(p["line"], lambda q: in_utm_range(F.get(q, 0), F.get(q, 1))), "coordinates out of UTM range"),
     ]
     lonlat = F.col("_lonlat")
     return df.select(

@@ -124,28 +124,31 @@ WITH msgs AS (
   UNION ALL
   SELECT DISTINCT msg_id, value, '$.properties.estado' AS path FROM lane_msgs
 ), raw AS (
-  SELECT json_extract_string(value, path) AS raw
+  SELECT json_extract_string(value, path) AS raw, json_type(value, path) AS kind
   FROM msgs
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 )
 SELECT raw,
-       CASE WHEN regexp_full_match(raw, '[0-9]+') THEN CAST(raw AS BIGINT) ELSE 0 END AS code,
+       CASE WHEN kind IN ('BIGINT', 'UBIGINT') OR kind = 'VARCHAR' AND regexp_full_match(raw, '[0-9]+')
+            THEN CAST(raw AS BIGINT) ELSE 0 END AS code,
        count(*) AS messages
 FROM raw WHERE raw IS NOT NULL
-GROUP BY raw
+GROUP BY ALL
 """
 
 
 def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw state text of the traffic and lane feeds with the code it is coerced to."""
+    """Every raw state text of the traffic and lane feeds with the code the document jobs give it.
+
+    The number -1 gives -1 and the text "-1" gives 0, so one raw text can have two codes.
+    """
     parts = []
     for feed, path in (("traffic", "$.estado"), ("lanes", "$.properties.estado")):
         m = FD.parsed(read_messages(spark, source_dir, feed))
-        parts.append(once_per_message(m.select("msg_id", J.json_text(F.col("v"), "value", path).alias("raw"))).drop("msg_id"))
-    raw = _union(parts).where(F.col("raw").isNotNull())
-    return raw.groupBy("raw").agg(F.count(F.lit(1)).alias("messages")).select(
-        "raw", state_code(F.col("raw")).alias("code"), "messages"
-    )
+        raw = J.json_text(F.col("v"), "value", path)
+        code = state_code(raw, J.json_type(F.col("v"), path))
+        parts.append(once_per_message(m.select("msg_id", raw.alias("raw"), code.alias("code"))).drop("msg_id"))
+    return _union(parts).where(F.col("raw").isNotNull()).groupBy("raw", "code").agg(F.count(F.lit(1)).alias("messages"))
 
 
 # Key paths each feed's declared message schema knows.

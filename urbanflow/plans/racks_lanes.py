@@ -108,6 +108,7 @@ msgs AS (
               lambda i: sqrt(pow(line[i + 1][1] - line[i][1], 2) + pow(line[i + 1][2] - line[i][2], 2)))), 0.0)
               AS length_m
   FROM valid
+  WHERE coalesce(list_bool_and(list_transform(line, lambda v: v[1] >= 100000 AND v[1] < 1000000 AND v[2] BETWEEN 0 AND 10000000)), true)
 )
 """
 
