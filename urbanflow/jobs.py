@@ -1,105 +1,36 @@
-"""Catalogue of the jobs by name, for the command line."""
+"""Catalogue of the jobs by name, for the command line.
+
+A job is a public function of the modules below that takes a session and the folder of the feed tables;
+further parameters have defaults.  Where a view exists in batch and as a stream, the stream is the job.
+"""
 
 from __future__ import annotations
 
-from urbanflow.plans import backfill, ingest, intensity, maps, models, racks_lanes, stations, steps, traffic
-from urbanflow.streaming import feed_jobs, state_jobs, taps
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from urbanflow.plans import (
+    backfill, history, ingest, intensity, maps, models, racks_lanes, rebalancing, road_links, stations, steps, traffic,
+)
+from urbanflow.streaming import feed_jobs, replay, state_jobs, taps
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that the module defines and that are jobs."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ == module.__name__ and not name.startswith("_"):
+            parameters = list(inspect.signature(function).parameters.values())
+            required = [p.name for p in parameters if p.default is p.empty and p.kind is p.POSITIONAL_OR_KEYWORD]
+            if required == ["spark", "source_dir"] and inspect.signature(function).return_annotation in ("DataFrame", DataFrame):
+                found[name] = function
+    return found
+
+
+_MODULES = [backfill, history, ingest, intensity, maps, models, racks_lanes, rebalancing, road_links, stations, steps, traffic,
+            feed_jobs, replay, state_jobs, taps]
 
-JOBS = {
-    # feed document streams and ingestion
-    "station_documents": feed_jobs.station_documents,
-    "traffic_documents": feed_jobs.traffic_documents,
-    "parking_documents": feed_jobs.parking_documents,
-    "intensity_documents": feed_jobs.intensity_documents,
-    "lane_documents": feed_jobs.lane_documents,
-    "feed_run_counts": feed_jobs.feed_run_counts,
-    "snapshot_split": ingest.snapshot_split,
-    "snapshot_backfill": backfill.snapshot_backfill,
-    "rejected_messages": ingest.rejected_messages,
-    "message_dedup": state_jobs.message_dedup_stream,
-    "index_export": feed_jobs.index_export,
-    "state_codes": ingest.state_codes,
-    "schema_drift": ingest.schema_drift,
-    "source_times": ingest.source_times,
-    "late_messages": ingest.late_messages,
-    "feed_freshness": ingest.feed_freshness,
-    "utm_points": ingest.utm_points,
-    "traffic_vertices": ingest.traffic_vertices,
-    "lane_vertices": ingest.lane_vertices,
-    # loop detectors
-    "reading_dedup": intensity.reading_dedup,
-    "intensity_hourly": intensity.intensity_hourly,
-    "intensity_hourly_stream": state_jobs.intensity_hourly_stream,
-    "intensity_daily_totals": intensity.intensity_daily_totals,
-    "intensity_hour_profile": intensity.intensity_hour_profile,
-    "intensity_quantiles": intensity.intensity_quantiles,
-    "sensors_per_day_approx": intensity.sensors_per_day_approx,
-    "busiest_sensors": intensity.busiest_sensors,
-    "intensity_anomalies": intensity.intensity_anomalies,
-    "stuck_sensors": intensity.stuck_sensors,
-    "sensor_gaps": intensity.sensor_gaps,
-    "intensity_stream_windows": state_jobs.intensity_stream_windows,
-    "intensity_reading_sample": intensity.intensity_reading_sample,
-    "sensor_catalog": intensity.sensor_catalog,
-    # stations
-    "station_latest_state": state_jobs.station_latest_state,
-    "station_availability_hourly": stations.station_availability_hourly,
-    "station_bike_flows": stations.station_bike_flows,
-    "station_empty_full_episodes": stations.station_empty_full_episodes,
-    "station_status_intervals": stations.station_status_intervals,
-    "network_availability_timeline": stations.network_availability_timeline,
-    "station_occupancy_profile": stations.station_occupancy_profile,
-    "top_busy_stations": stations.top_busy_stations,
-    "station_dock_gaps": stations.station_dock_gaps,
-    # traffic
-    "traffic_latest_state": state_jobs.traffic_latest_state,
-    "traffic_state_share": traffic.traffic_state_share,
-    "traffic_state_changes": traffic.traffic_state_changes,
-    "congestion_episodes": traffic.congestion_episodes,
-    "traffic_hourly_states": traffic.traffic_hourly_states,
-    "segment_lengths": traffic.segment_lengths,
-    "congested_length_timeline": traffic.congested_length_timeline,
-    "top_congested_segments": traffic.top_congested_segments,
-    "stale_segments": traffic.stale_segments,
-    "traffic_state_windows": state_jobs.traffic_state_windows,
-    # racks and lanes
-    "rack_catalog": state_jobs.rack_catalog,
-    "rack_history": state_jobs.rack_history_stream,
-    "rack_capacity_by_kind": racks_lanes.rack_capacity_by_kind,
-    "lane_catalog": state_jobs.lane_catalog,
-    "lane_state_history": racks_lanes.lane_state_history,
-    "lane_length_by_state": racks_lanes.lane_length_by_state,
-    "lane_components": racks_lanes.lane_components,
-    # map views
-    "racks_near_stations": maps.racks_near_stations,
-    "nearest_station_per_rack": maps.nearest_station_per_rack,
-    "sensors_near_lanes": maps.sensors_near_lanes,
-    "station_lane_access": maps.station_lane_access,
-    "grid_activity": maps.grid_activity,
-    "map_layer": maps.map_layer,
-    "hourly_dashboard": maps.hourly_dashboard,
-    # models
-    "station_clusters": models.station_clusters,
-    "station_availability_forecast": models.station_availability_forecast,
-    "intensity_forecast": models.intensity_forecast,
-    "station_empty_risk": models.station_empty_risk,
-    "congestion_forecast": models.congestion_forecast,
-    # single steps of the feed jobs
-    "stream_source": taps.stream_source,
-    "index_sink": taps.index_sink,
-    "console_tap": taps.console_tap,
-    "sink_fanout": feed_jobs.feed_run_counts,
-    "json_decode": steps.json_decode,
-    "record_validate": steps.record_validate,
-    "project_rename": steps.project_rename,
-    "flatten_nested": steps.flatten_nested,
-    "numeric_cast": steps.numeric_cast,
-    "status_code": steps.status_code,
-    "coordinate_text": steps.coordinate_text,
-    "axis_select": steps.axis_select,
-    "utm_lines": steps.utm_lines,
-    "geo_point_text": steps.geo_point_text,
-    "line_shape": steps.line_shape,
-    "geometry_replace": steps.geometry_replace,
-    "ingest_time": steps.ingest_time,
-}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

@@ -16,13 +16,13 @@ from urbanflow.plans.racks_lanes import lane_catalog_full, rack_catalog
 from urbanflow.plans.stations import station_latest_state
 
 
-def _stations_with_position(spark: SparkSession, source_dir: str) -> DataFrame:
+def stations_with_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_latest_state(spark, source_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def racks_near_stations(spark: SparkSession, source_dir: str, radius_m: float = 300.0) -> DataFrame:
     """Per station: racks within ``radius_m``, their capacity, and the nearest rack at any distance."""
-    stations = _stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
+    stations = stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
     racks = rack_catalog(spark, source_dir).where(F.col("latitude").isNotNull()).select("id", "plazas", "latitude", "longitude")
     near = within_on_sphere(stations, racks, "uid", radius_m).groupBy(F.col("_qk").alias("uid")).agg(
         F.count(F.lit(1)).alias("racks"), F.sum("plazas").alias("plazas")
@@ -38,13 +38,13 @@ def racks_near_stations(spark: SparkSession, source_dir: str, radius_m: float =
 def nearest_station_per_rack(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per rack: the nearest station and its great-circle distance."""
     racks = rack_catalog(spark, source_dir).select("id", "latitude", "longitude")
-    stations = _stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
+    stations = stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
     with_pos = racks.where(F.col("latitude").isNotNull())
     found = nearest_on_sphere(with_pos, stations, "id", "uid")
     return racks.select("id").join(found, "id", "left").select("id", "uid", "distance_m")
 
 
-def _lane_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def lane_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     lanes = lane_catalog_full(spark, source_dir).where(F.col("vertices") >= 2)
     seg = lanes.select("lane_id", F.posexplode(F.slice("utm_line", 1, F.size("utm_line") - 1)).alias("i", "a"), "utm_line")
     return seg.select(
@@ -59,7 +59,7 @@ def sensors_near_lanes(spark: SparkSession, source_dir: str, on_lane_m: float =
     """Per measuring point: the nearest lane by planar distance to its segments, and whether it sits on it."""
     sensors = sensor_catalog(spark, source_dir).select("punto_medida", "ycoord", "xcoord")
     with_pos = sensors.where(F.col("ycoord").isNotNull() & F.col("xcoord").isNotNull())
-    found = nearest_segment_planar(with_pos, _lane_segments(spark, source_dir), "punto_medida", "lane_id",
+    found = nearest_segment_planar(with_pos, lane_pieces(spark, source_dir), "punto_medida", "lane_id",
                                    ("ycoord", "xcoord"), start_m=on_lane_m)
     return sensors.select("punto_medida").join(found, "punto_medida", "left").select(
         "punto_medida", "lane_id", "distance_m",
@@ -69,7 +69,7 @@ def sensors_near_lanes(spark: SparkSession, source_dir: str, on_lane_m: float =
 
 def station_lane_access(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station: the lane owning the nearest lane vertex and its great-circle distance."""
-    stations = _stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
+    stations = stations_with_position(spark, source_dir).select("uid", "latitude", "longitude")
     pts = lane_catalog_full(spark, source_dir).select("lane_id", F.explode("coordinates").alias("p")).select(
         "lane_id", F.get(F.col("p"), 1).alias("latitude"), F.get(F.col("p"), 0).alias("longitude")
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -85,7 +85,7 @@ def _cell(lat: str = "latitude", lon: str = "longitude", size: float = 0.005) ->
 def grid_activity(spark: SparkSession, source_dir: str, cell_deg: float = 0.005) -> DataFrame:
     """Stations, racks, capacity, sensors and counted intensity per square map cell."""
     zero = F.lit(0).cast("bigint")
-    st = _stations_with_position(spark, source_dir).select(
+    st = stations_with_position(spark, source_dir).select(
         *_cell(size=cell_deg), F.lit(1).cast("bigint").alias("stations"), zero.alias("racks"),
         F.lit(0.0).alias("rack_plazas"), zero.alias("sensors"), F.lit(0.0).alias("intensity_total"))
     rk = rack_catalog(spark, source_dir).where(F.col("latitude").isNotNull()).select(
