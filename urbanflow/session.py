@@ -54,7 +54,7 @@ STATE_VERSION_CONF = "urbanflow.state.version"
 
 # Version of what the jobs keep between runs.  Raise it with any change to a job's output
 # or to its state that earlier checkpoints and tables cannot be continued with.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def state_version(spark: SparkSession) -> str:

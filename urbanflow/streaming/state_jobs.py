@@ -24,7 +24,7 @@ from urbanflow.plans import traffic as TR
 from urbanflow.plans.intensity import hourly_totals
 from urbanflow.session import job_dir
 from urbanflow.sources.messages import FEEDS, spread, stream_messages
-from urbanflow.streaming.storage import VersionedTable, read_parquet_or_empty, source_tag
+from urbanflow.streaming.storage import BucketedTable, by_key, read_parquet_or_empty, source_tag
 
 
 def _await(q) -> None:
@@ -62,6 +62,7 @@ def run_keyed_table(
     source_dir: str,
     feed: str,
     name: str,
+    key: str,
     prepare: Callable[[DataFrame], DataFrame],
     rows: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
@@ -69,16 +70,13 @@ def run_keyed_table(
     root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge each micro-batch of a feed into a versioned keyed table and return its current view."""
+    """Merge each micro-batch of a feed into a table by ``key`` and return its current view."""
     base = root or job_dir(spark, "streams", source_tag(source_dir), name)
-    table = VersionedTable(spark, f"{base}/table")
+    table = BucketedTable(spark, f"{base}/table", by_key(key))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = FD.valid(FD.decode(feed, spread(batch)))
-        new_rows = rows(prepare(valid))
-        prev = table.read(before=batch_id)
-        combined = merge(new_rows if prev is None else prev.unionByName(new_rows))
-        table.write(combined, batch_id)
+        new = merge(rows(prepare(FD.valid(FD.decode(feed, spread(batch))))))
+        table.update(new, lambda stored, own: own if stored is None else merge(stored.unionByName(own)), batch_id)
 
     q = (
         stream_messages(spark, source_dir, feed, max_files_per_trigger)
@@ -112,25 +110,25 @@ def _lane_prepare(df: DataFrame) -> DataFrame:
 
 def station_latest_state(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keyed current state per station, upserted from the stream."""
-    return run_keyed_table(spark, source_dir, "stations", "station_latest_state", _with_instant("timestamp"),
+    return run_keyed_table(spark, source_dir, "stations", "station_latest_state", "uid", _with_instant("timestamp"),
                            ST.station_state_rows, ST.merge_station_state, ST.station_state_view, **options)
 
 
 def traffic_latest_state(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keyed current congestion state per road segment, upserted from the stream."""
-    return run_keyed_table(spark, source_dir, "traffic", "traffic_latest_state", _with_instant("modified"),
+    return run_keyed_table(spark, source_dir, "traffic", "traffic_latest_state", "idtramo", _with_instant("modified"),
                            TR.traffic_state_rows, TR.merge_traffic_state, TR.traffic_state_view, **options)
 
 
 def rack_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Rack catalogue upserted from repeated feed polls."""
-    return run_keyed_table(spark, source_dir, "parking", "rack_catalog", _rack_prepare,
+    return run_keyed_table(spark, source_dir, "parking", "rack_catalog", "id", _rack_prepare,
                            RL.rack_state_rows, RL.merge_rack_state, RL.rack_state_view, **options)
 
 
 def lane_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Lane catalogue upserted from repeated feed polls."""
-    return run_keyed_table(spark, source_dir, "lanes", "lane_catalog", _lane_prepare,
+    return run_keyed_table(spark, source_dir, "lanes", "lane_catalog", "lane_id", _lane_prepare,
                            RL.lane_state_rows, RL.merge_lane_state,
                            lambda s: RL.lane_state_view(s).select(*RL.LANE_COLUMNS), **options)
 
@@ -139,25 +137,26 @@ def rack_history_stream(spark: SparkSession, source_dir: str, root: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Rack version history merged per micro-batch.
 
-    Each batch's rack messages are added to a keyed message log; versions are rebuilt
-    only for the racks the batch touched (a late message can split or close a
-    version anywhere in that rack's history), and the other racks' versions are
-    carried over unchanged.
+    Each batch's rack messages are added to a log by bucket.  Versions are built again for the
+    buckets that the batch touched, from their whole log, as a late message can split or
+    close a version anywhere in its rack's history.
     """
     base = root or job_dir(spark, "streams", source_tag(source_dir), "rack_history")
-    log = VersionedTable(spark, f"{base}/log")
-    history = VersionedTable(spark, f"{base}/history")
-    cols = ["id", "publish_time", "msg_id", "plazas", "tipo"]
+    bucket, log = by_key("id"), f"{base}/log"
+    history = BucketedTable(spark, f"{base}/history", bucket)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = _rack_prepare(FD.valid(FD.decode("parking", spread(batch)))).where(F.col("id").isNotNull()).select(*cols)
-        prev_log, prev_hist = log.read(before=batch_id), history.read(before=batch_id)
-        full_log = new if prev_log is None else prev_log.unionByName(new)
-        touched = new.select("id").distinct()
-        rebuilt = RL.rack_versions(full_log.join(touched, "id", "left_semi"))
-        kept = None if prev_hist is None else prev_hist.join(touched, "id", "left_anti")
-        log.write(full_log, batch_id)
-        history.write(rebuilt if kept is None else kept.unionByName(rebuilt), batch_id)
+        new = _rack_prepare(FD.valid(FD.decode("parking", spread(batch)))).where(F.col("id").isNotNull()).select(
+            "id", "publish_time", "msg_id", "plazas", "tipo")
+
+        def rebuilt(_: DataFrame | None, own: DataFrame) -> DataFrame:
+            own.withColumn("log_bucket", bucket).write.mode("overwrite").partitionBy("log_bucket").parquet(f"{log}/batch_id={batch_id}")
+            touched = [r["log_bucket"] for r in own.select(bucket.alias("log_bucket")).distinct().collect()]
+            schema = own.schema.add("log_bucket", "string").add("batch_id", "long")
+            logged = spark.read.schema(schema).parquet(log).where(F.col("log_bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+            return RL.rack_versions(logged.select(*own.columns))
+
+        history.update(new, rebuilt, batch_id)
 
     q = (
         stream_messages(spark, source_dir, "parking", max_files_per_trigger).dropDuplicates(["msg_id"])
@@ -189,7 +188,7 @@ def intensity_hourly_stream(
     """
     base = root or job_dir(spark, "streams", source_tag(source_dir), "intensity_hourly")
     readings = f"{base}/readings"
-    table = VersionedTable(spark, f"{base}/table")
+    table = BucketedTable(spark, f"{base}/table", utc_date(F.col("hour")).cast("string"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = (
@@ -202,15 +201,18 @@ def intensity_hourly_stream(
         )
         try:
             new.repartition("day", F.pmod(F.xxhash64("punto_medida"), F.lit(16))).write.mode("append").partitionBy("day").parquet(readings)
-            touched = new.select("punto_medida", "hour", "day").distinct()
-            stored = spark.read.schema(new.schema).parquet(readings)
-            latest = stored.join(touched, ["punto_medida", "hour", "day"], "left_semi").groupBy(
-                "punto_medida", "modified", "event_time"
-            ).agg(F.max_by("intensidad", "msg_id").alias("intensidad"))
-            hours = hourly_totals(latest.where(F.col("intensidad") >= 0))
-            prev = table.read(before=batch_id)
-            kept = None if prev is None else prev.join(touched, ["punto_medida", "hour"], "left_anti")
-            table.write(hours if kept is None else kept.unionByName(hours), batch_id)
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            touched = new.select("punto_medida", "hour").distinct()
+
+            def recounted(stored: DataFrame | None, hours: DataFrame) -> DataFrame:
+                readings_of_days = spark.read.schema(new.schema).parquet(readings).where(F.col("day").isin(days))
+                latest = readings_of_days.join(hours, ["punto_medida", "hour"], "left_semi").groupBy(
+                    "punto_medida", "modified", "event_time"
+                ).agg(F.max_by("intensidad", "msg_id").alias("intensidad"))
+                totals = hourly_totals(latest.where(F.col("intensidad") >= 0))
+                return totals if stored is None else stored.join(hours, ["punto_medida", "hour"], "left_anti").unionByName(totals)
+
+            table.update(touched, recounted, batch_id)
         finally:
             new.unpersist()
 

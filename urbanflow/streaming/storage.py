@@ -1,4 +1,4 @@
-"""Folder helpers for job outputs: existence checks, per-batch folders and versioned keyed tables.
+"""Folder helpers for job outputs: existence checks, per-batch folders and keyed tables in buckets.
 
 Paths go through Hadoop's FileSystem, so the same code works on local disk, HDFS or
 an object store.
@@ -7,9 +7,12 @@ an object store.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -44,31 +47,76 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return spark.createDataFrame([], schema)
 
 
-class VersionedTable:
-    """A keyed table rewritten as a new version per micro-batch.
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see it whole or not at all."""
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{os.path.dirname(path)}/_{os.path.basename(path)}")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.delete(target, False)
+    fs.rename(draft, target)
 
-    Version ``N`` holds the whole table after batch ``N``; it is derived only from the
-    newest committed version before ``N`` and from batch ``N``, so a retried batch
-    rewrites the same version with the same rows.  Readers take the newest version
-    with a commit marker.
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, target = _fs(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def by_key(*keys: str, buckets: int = 16) -> Column:
+    """Bucket of a row by a hash of its key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+
+
+class BucketedTable:
+    """A table kept in buckets, of which a micro-batch rewrites only those that it touches.
+
+    Version ``N`` is what the table holds after batch ``N``: a small file that names, for each bucket, the version
+    that wrote it last.  It is derived from the version before and from batch ``N`` alone, so a
+    retried batch writes the same rows again.  Buckets that neither of the last two versions needs are
+    removed, if this object wrote them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in child_dirs(self.spark, self.path):
-            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    def __init__(self, spark: SparkSession, path: str, bucket: Column):
+        self.spark, self.path, self.bucket = spark, path.rstrip("/"), bucket
+        self._own: set[tuple[str, int]] = set()
+
+    def buckets(self, before: int | None = None) -> dict[str, int]:
+        """The version that holds each bucket, as of the newest batch or of the last one ``before``."""
+        fs, folder = _fs(self.spark, f"{self.path}/versions")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        versions = [int(n.removesuffix(".json")) for n in names if not n.startswith(("_", "."))]
+        versions = [v for v in versions if before is None or v < before]
+        return json.loads(_read_text(self.spark, f"{self.path}/versions/{max(versions)}.json")) if versions else {}
+
+    def _folder(self, bucket: str, version: int) -> str:
+        return f"{self.path}/data/version={version}/_bucket={bucket}"
+
+    def read(self, buckets: dict[str, int] | None = None) -> DataFrame | None:
+        """The rows of the given buckets, all of the newest version by default; null if there are none."""
+        buckets = self.buckets() if buckets is None else buckets
+        return self.spark.read.parquet(*[self._folder(b, v) for b, v in buckets.items()]) if buckets else None
+
+    def update(self, new: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], version: int) -> None:
+        """Write the buckets of the ``new`` rows again, as ``combine(stored rows of these buckets, new)``."""
+        new = new.withColumn("_bucket", self.bucket).persist()
+        try:
+            touched = {r["_bucket"] for r in new.select("_bucket").distinct().collect()}
+            before = self.buckets(before=version)
+            stored = self.read({b: v for b, v in before.items() if b in touched})
+            rows = combine(stored, new.drop("_bucket")).withColumn("_bucket", self.bucket).hint("rebalance", "_bucket")
+            rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/data/version={version}")
+        finally:
+            new.unpersist()
+        written = {name.removeprefix("_bucket="): version for name in child_dirs(self.spark, f"{self.path}/data/version={version}")}
+        after = {b: v for b, v in before.items() if b not in touched} | written
+        _write_text(self.spark, f"{self.path}/versions/{version}.json", json.dumps(after))
+        self._own |= written.items()
+        for bucket, old in self._own - before.items() - after.items():
+            fs, folder = _fs(self.spark, self._folder(bucket, old))
+            fs.delete(folder, True)
+        self._own &= before.items() | after.items()
