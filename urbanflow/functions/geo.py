@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6371008.8
 
 
-def decimal_text(x: Column) -> Column:
-    """Shortest text that parses back to the same double, never in exponent notation."""
-    s = x.cast("string")
+def _without_exponent(s: Column) -> Column:
+    """A number's text with the exponent, if there is one, worked into its digits."""
     # Exponent notation has one digit before the point: take the digits and move the point.
     exponent = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(s.startswith("-"), "-").otherwise("")
@@ -23,6 +22,12 @@ def decimal_text(x: Column) -> Column:
     return F.when(F.instr(s, "E") == 0, s).when(exponent < 0, small).otherwise(large)
 
 
+def decimal_text(x: Column) -> Column:
+    """Shortest text that parses back to the same double, never in exponent notation."""
+    # Inside a lambda, the text is made once, however often the expression names it.
+    return F.get(F.transform(F.array(x.cast("string")), _without_exponent), 0)
+
+
 def point_text(lat: Column, lon: Column) -> Column:
     """``"lat,lon"`` with no space; null when either part is null."""
     return F.concat(decimal_text(lat), F.lit(","), decimal_text(lon))

@@ -20,7 +20,7 @@ from urbanflow.functions import json_fields as J
 from urbanflow.functions.codes import number_from_text, state_code
 from urbanflow.functions.geo import line_shape, point_text
 from urbanflow.functions.times import clock_column, utc_text
-from urbanflow.functions.utm import in_utm_range, utm_line_to_lonlat, utm_to_latlon
+from urbanflow.functions.utm import in_utm_range, utm_line_to_lonlat
 
 STATION_COLUMNS = [
     "empty_slots", "free_bikes", "id", "name", "timestamp", "latitude", "longitude",
@@ -60,9 +60,13 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _located(df: DataFrame, easting: str, northing: str, zone: int, northern: bool) -> DataFrame:
-    """Evaluate the reprojected position once per row into a struct column ``_at``."""
-    lat, lon = utm_to_latlon(F.col(easting), F.col(northing), zone, northern)
-    return df.select("*", F.explode(F.array(F.struct(lat.alias("lat"), lon.alias("lon")))).alias("_at"))
+    """Evaluate the reprojected position, ``[lon, lat]``, once per row into a column ``_at``.
+
+    The projection of a line's vertices is far smaller as code than its formula written out for
+    single columns, which names each intermediate value many times.
+    """
+    vertex = F.array(F.array(F.col(easting), F.col(northing)))
+    return df.select("*", F.explode(utm_line_to_lonlat(vertex, zone, northern)).alias("_at"))
 
 
 def _require_keys(v: Column, paths: list[str]) -> list[tuple[Column, str]]:
@@ -173,7 +177,7 @@ def decode_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -
     df = _located(df, "_p.easting", "_p.northing", zone, northern)
     plazas, coords_ok, coords = F.col("_p.plazas"), F.col("_p.coords_ok"), F.col("_p.coords")
     easting, northing = F.col("_p.easting"), F.col("_p.northing")
-    lat, lon = F.col("_at.lat"), F.col("_at.lon")
+    lon, lat = F.get(F.col("_at"), 0), F.get(F.col("_at"), 1)
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (plazas.isNotNull(), "plazas not a number"),
         (coords_ok, "coordinates not an array of two or more numbers"),
@@ -214,7 +218,7 @@ def decode_intensity(messages: DataFrame, zone: int = 30, northern: bool = True)
     )
     df = _located(df, "_p.ycoord", "_p.xcoord", zone, northern)
     intensidad, ycoord, xcoord = F.col("_p.intensidad"), F.col("_p.ycoord"), F.col("_p.xcoord")
-    lat, lon = F.col("_at.lat"), F.col("_at.lon")
+    lon, lat = F.get(F.col("_at"), 0), F.get(F.col("_at"), 1)
     checks = [(v.isNotNull(), "not a JSON object")] + _require_keys(v, keys) + [
         (intensidad.isNotNull(), "intensidad not a number"),
         (ycoord.isNotNull(), "ycoord not a number"),
