@@ -24,6 +24,13 @@ def test_language_of_held_out_documents(documents, odd_docs):
     assert kept.columns == documents.columns and kept.count() > 0.97 * documents.count()
 
 
+def test_only_letters_have_a_language(spark, documents):
+    model = language.train(documents.limit(100))
+    texts = ["½ ² ٣", "1234 _ !?", "Ⅳ ①", "\U0001f600 \u0301", "4 ª", "12 é"]
+    found = language.predict_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert [r["lang_pred"] == "und" for r in sorted(found)] == [True] * 4 + [False] * 2
+
+
 def test_language_without_labels(odd_docs):
     model = language.train(odd_docs.where("false"))
     assert {r["lang_pred"] for r in language.predict_language(odd_docs, model).collect()} == {"und"}

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from urbanflow.llm import bpe, token_counts, token_files
 from urbanflow.llm.common import new_folder
-from urbanflow.llm.pretokens import PieceTable, pretokens
+from urbanflow.llm.pretokens import PieceTable, library_encodings, pretokens
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,19 @@ def test_pretokens_can_be_encoded_apart(library, reference, text):
     assert [i for p in parts for i in reference.encode_ordinary(p)] == reference.encode_ordinary(text)
 
 
+@pytest.fixture(scope="module")
+def fast_encoder(tokenizer_dir):
+    vocabulary = token_counts.read_vocabulary(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    return library_encodings(vocabulary, list, lambda parts: sum(parts, []))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(ANY_TEXT | st.text(max_size=20) | st.text(alphabet="aeé ½٣'s\u0301ªⅣ", max_size=12).map(" ".__add__)
+       | st.sampled_from(["<|endoftext|>", "a<|endoftext|> b", " <|endoftext|>"]))
+def test_pieces_are_merged_as_by_the_whole_library(library, fast_encoder, text):
+    assert [i for p in pretokens(text) for i in fast_encoder[p]] == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.binary(max_size=60) | st.text(alphabet="aab ", max_size=80).map(str.encode))
 def test_pieces_merge_as_in_the_library(reference, encoder, piece):

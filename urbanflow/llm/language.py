@@ -11,7 +11,6 @@ a bounded sample, evenly over the languages.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ UNKNOWN = "und"
 _LONGEST_GRAM = 3
 _BUCKETS = 1 << 16
 _CHARS_AT_ONCE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -126,7 +124,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its probability; ``und`` and 0 without a letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         buckets, values = features(text, self.idf)
         chances = softmax(values @ self.weights[buckets] / self.temperature)
@@ -137,8 +135,8 @@ class LanguageModel:
 def train(labelled: DataFrame, sample_docs: int = 3000, passes: int = 3) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows that have both.
 
-    About ``sample_docs`` documents, chosen by a hash of their text and evenly over the
-    languages, fit the regression; every fifth of them only the temperature.
+    At most about ``sample_docs`` documents, chosen by a hash of their text and evenly over the
+    languages, fit the regression; every fifth of them only the temperature.  Copies of a text count once.
     """
     spark = labelled.sparkSession
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
@@ -153,7 +151,7 @@ def train(labelled: DataFrame, sample_docs: int = 3000, passes: int = 3) -> Lang
         return LanguageModel([], idf, np.zeros((_BUCKETS, 0)), 1.0)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample_docs / len(languages) / sizes[lang])])
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.where(lot < F.element_at(share, F.col("lang"))).mapInArrow(
+    sample = rows.where(lot < F.element_at(share, F.col("lang"))).dropDuplicates().mapInArrow(
         _featurizer(spark.sparkContext.broadcast(idf)), "lang string, buckets array<int>, values array<float>"
     ).toArrow()
     label = {lang: i for i, lang in enumerate(languages)}

@@ -7,6 +7,8 @@ stretch once and looking up the rest is many times faster than encoding whole te
 
 from __future__ import annotations
 
+import codecs
+import json
 import re
 from collections.abc import Callable, Iterable
 
@@ -66,3 +68,45 @@ def encodings(encode: Callable[[str], object], join: Callable[[Iterable], object
         return join(map(pieces.__getitem__, parts(pretoken)))
 
     return PieceTable(encode_pretoken, limit=1 << 18)
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def library_encodings(tokenizer_json: str, keep: Callable[[list[int]], object], join: Callable[[Iterable], object]) -> PieceTable:
+    """What ``keep`` makes of the ids that the tokenizers library gives each pretoken, without added tokens.
+
+    For a plain byte-level tokenizer, the split into pieces and bytes happens here, the library's model merges
+    each piece, and ``join`` puts the pieces of a pretoken together.  That takes about half the time of the
+    library's whole pipeline, which other tokenizers and pretokens with special strings go through.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer, parts = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole = lambda pretoken: keep(tokenizer.encode(pretoken, add_special_tokens=False).ids)
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if parts.get("normalizer") or not plain.items() <= (parts.get("pre_tokenizer") or {}).items():
+        return PieceTable(whole)
+    added = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
+    special = re.compile("|".join(added) or r"(?!)").search
+    characters = "".join(shown for _, shown in sorted(_byte_characters().items()))
+    split, merge = regex.compile(SPLIT_PATTERN).findall, tokenizer.model.tokenize
+
+    def encode_piece(piece: str):
+        return keep([t.id for t in merge(codecs.charmap_decode(piece.encode(), "strict", characters)[0])])
+
+    pieces = PieceTable(encode_piece, limit=1 << 18)
+
+    def encode(pretoken: str):
+        if pretoken[1:].isalpha() and pretoken[0] == " ":
+            return encode_piece(pretoken)
+        return whole(pretoken) if special(pretoken) else join(map(pieces.__getitem__, split(pretoken)))
+
+    # Twice as many entries as usual: most of the time goes into rare pretokens, and this saves a third of them.
+    return PieceTable(encode, limit=1 << 20)

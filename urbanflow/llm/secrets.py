@@ -4,7 +4,8 @@ Candidates are found in every text: assignments to secret-sounding names, access
 long hex strings, and other random-looking strings.  Each value is hashed, and hashes are
 counted over distinct repositories and owners.  A value that many owners have is a widely
 copied example; one that a single owner has and that looks random is probably live.
-Copies of one text say nothing about how widely a value is used, so they count once.
+Copies of one text say nothing about how widely a value is used, so they count once, also
+across owners: a page that others mirror still gives away its author's key.
 Every candidate is reported with who has it; the short list of spans has only those
 random-looking strings that look live.
 """
@@ -29,7 +30,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_RANDOM = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+_RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 _FOUND = """
 row long, doc_id long, owner string, repository string, text_hash long, base_spans array<struct<kind: int, start: int, end: int>>,
@@ -42,9 +43,11 @@ _CANDIDATE = pa.struct([*_SPAN, ("random", pa.bool_()), ("digest", pa.binary())]
 
 def looks_random(value: str) -> bool:
     """Whether the characters vary as in a generated key, not as in a word or placeholder."""
+    if not any(map(str.isdigit, value)):
+        return False
     size = len(value)
     bits = -sum(n / size * log2(n / size) for n in Counter(value).values())
-    return bits >= 3.0 and any(c.isdigit() for c in value)
+    return bits >= 3.0
 
 
 def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
@@ -109,7 +112,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     Spans are ``(kind, start, end)`` in code points, end exclusive, by start and then kind,
     where ``kind`` is an index of ``KINDS``.  ``base_spans`` are the assignments, access
     keys and hex strings; ``spans`` adds the random-looking strings that look live: one
-    owner has them, in ``max_repositories`` repositories at most.  ``owned_spans`` are all
+    owner has them, in ``max_repositories`` repositories at most, or a single text does.  ``owned_spans`` are all
     candidates, each with its ``ownership``: ``own`` as just said, ``reused`` by one owner in
     more repositories, ``mirrored`` if several owners have it but only in copies of one
     text, or ``shared``.  ``n_live`` counts all spans that look live and ``n_copied`` those
@@ -129,7 +132,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "row", "owner", "repository", "text_hash", "c.*"
     )
     judged = each.join(_judged_values(each, max_repositories), F.col("digest") == F.col("_digest"))
-    per_row = judged.withColumn("live", F.col("random") & (F.col("ownership") == "own")).groupBy("row").agg(
+    per_row = judged.withColumn("live", F.col("random") & F.col("ownership").isin("own", "mirrored")).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "ownership", "live"))).alias("all"),
         F.count_if("live").alias("n_live"), F.count_if(F.col("ownership").isin("mirrored", "shared")).alias("n_copied"),
     )

@@ -19,17 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflow.llm.common import slices
-from urbanflow.llm.pretokens import PieceTable, pretokens
+from urbanflow.llm.pretokens import PieceTable, library_encodings, pretokens
 
 
 @lru_cache(maxsize=1)
 def _piece_counts(tokenizer_json: str) -> PieceTable:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceTable(lambda piece: len(tokenizer.encode(piece, add_special_tokens=False).ids))
+    return library_encodings(tokenizer_json, len, sum)
 
 
 def read_vocabulary(path: str) -> str:

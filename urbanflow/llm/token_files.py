@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from urbanflow.llm.common import slices, written
-from urbanflow.llm.pretokens import PieceTable, pretokens
+from urbanflow.llm.pretokens import PieceTable, library_encodings, pretokens
 from urbanflow.llm.token_counts import read_vocabulary
 
 # Bytes of each of the four values that a control byte describes, and where each value starts.
@@ -55,12 +55,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encodings(tokenizer_json: str, id_type: str) -> PieceTable:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceTable(lambda piece: array(id_type, tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+    return library_encodings(tokenizer_json, lambda ids: array(id_type, ids).tobytes(), b"".join)
 
 
 def _encoder(tokenizer_json: Broadcast, end_id: int, id_type: str):
