@@ -17,7 +17,7 @@ from urbanflow.llm.common import read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told, null and empty texts among them."""
     return language.with_known_language(docs, language.train(docs))
 
 
@@ -27,19 +27,28 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by a number of their own, so repeated rows and rows without ``doc_id`` are
+    copies like any other.  Null and empty texts are copies of each other.
+    """
+    row = "_row" + "_" * max(map(len, docs.columns))
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle=4, distance=4)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mix half as large again, with each source near its target weight."""
+    """Draw a mix half as large again, with each source near its target weight.
+
+    Texts without words are never drawn; rows without ``source`` are a source of their own.
+    """
     return mixing.mixed_documents(docs, mixing.cyclic_weights(docs))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and decode the ids to confirm that they give back the text."""
+    """Token ids of each document, with the text that they decode to; a null text is empty."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
