@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanflow.session import job_dir
+from urbanflow.operators import feeds as FD
+from urbanflow.session import job_dir, run_id
 from urbanflow.sources.messages import FEEDS, stream_messages
 from urbanflow.streaming.feed_jobs import FeedPaths, feed_paths, run_all_feeds
 from urbanflow.streaming.storage import read_parquet_or_empty, source_tag
@@ -29,23 +30,23 @@ def stream_source(spark: SparkSession, source_dir: str, root: str | None = None)
 
 
 def console_tap(spark: SparkSession, source_dir: str, rows: int = 20) -> DataFrame:
-    """Print a bounded view of each feed's decoded messages per micro-batch, with their observed counts."""
-    from urbanflow.operators import feeds as FD
-
+    """Print a bounded view of each feed's documents per micro-batch; return the messages and documents of all batches."""
     counts = []
     for f in FEEDS:
-        d = FD.decode(f, stream_messages(spark, source_dir, f))
-        d = d.observe(f"{f}_counts", F.count(F.lit(1)).alias("messages"),
-                      F.count_if(F.col("reason").isNull()).alias("documents"))
-        q = (d.where(F.col("reason").isNull()).select(*FD.FEED_JOBS[f].columns).writeStream.format("console").option("numRows", rows)
-             .option("truncate", "true").trigger(availableNow=True).start())
-        q.awaitTermination()
         seen = {"messages": 0, "documents": 0}
-        for p in q.recentProgress:
-            m = (p.get("observedMetrics") or {}).get(f"{f}_counts")
-            if m:
-                seen["messages"] += int(m["messages"])
-                seen["documents"] += int(m["documents"])
+
+        def show(batch: DataFrame, batch_id: int, feed: str = f, seen: dict = seen) -> None:
+            decoded = FD.decode(feed, batch)
+            found = decoded.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("documents")).first()
+            for name in seen:
+                seen[name] += found[name]
+            print(f"-- {feed} batch {batch_id}")
+            FD.documents(feed, decoded).show(rows, truncate=80)
+
+        # Every call reads the feed from the start, so its progress is kept apart from other calls.
+        checkpoint = job_dir(spark, "console", source_tag(source_dir), f, run_id())
+        q = stream_messages(spark, source_dir, f).writeStream.foreachBatch(show).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
         counts.append((f, seen["messages"], seen["documents"]))
     return spark.createDataFrame(counts, "feed string, messages bigint, documents bigint")
 
