@@ -36,7 +36,7 @@ def test_step_views_agree_with_documents(spark, data_dir):
 
 
 def test_text_of_members_that_are_not_strings(spark):
-    cases = {'{"a":"x"}': "x", '{"a":7}': "7", '{"a":2.0}': "2.0", '{"a":1e3}': "1000.0", '{"a":true}': "true", '{"a":null}': None,
+    cases = {'{"a":"x"}': "x", '{"a":7}': "7", '{"a":2.0}': "2.0", '{"a":1e3}': "1e3", '{"a":1.50}': "1.50", '{"a":true}': "true", '{"a":null}': None,
              '{"b":1}': None, '{"a":{"z":1,"c":[1.0]}}': '{"z":1,"c":[1.0]}', '{"a":"first","a":"last"}': "last"}
     found = FD.parsed(messages(spark, list(cases))).select("value", J.json_text(F.col("v"), "value", "$.a")).collect()
     assert dict(map(tuple, found)) == cases
