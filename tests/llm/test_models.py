@@ -122,7 +122,50 @@ def test_one_unusual_share_is_enough(spark):
     assert [i for i, r in sorted(found.items()) if not r["kept"]] == [60, 61]
 
 
+def _style_points(spark, values, source="s"):
+    rows = [("en", source, *map(float, v)) for v in values]
+    return spark.createDataFrame(rows, "lang string, source string, word_length double, marks double, sameness double, dup_lines double")
+
+
+def test_estimates_of_a_group_with_junk(spark):
+    """The estimate equals that of the regular rows alone, although a fifth of the rows is junk."""
+    rng = np.random.default_rng(2)
+    mixing = np.array([[0.1, 0, 0, 0], [0.05, 0.02, 0, 0], [0, 0.01, 0.03, 0], [0, 0, 0, 0.2]])
+    regular = rng.normal(size=(4000, 4)) @ mixing.T + [1.6, 0.2, 0.1, 0.3]
+    junk = rng.normal(size=(1000, 4)) * 0.02 + [2.2, 0.6, 0.1, 0.3]
+    found = quality.robust_estimates(_style_points(spark, [*regular, *junk]), steps=8).where("level = 2").first()
+    assert found["centre"] == pytest.approx(regular.mean(axis=0), abs=0.02)
+    shape = np.linalg.solve(np.cov(regular.T), np.array(found["covariance"]).reshape(4, 4))
+    assert np.all(np.abs(np.linalg.eigvals(shape) - 1) < 0.35)
+
+
+def test_small_groups_lean_on_wider_ones(spark):
+    """One more row changes a group's estimate a little only, whatever its size."""
+    rng = np.random.default_rng(4)
+    wide, own = rng.normal(size=(1000, 4)) * 0.1, rng.normal(size=(51, 4)) * 0.1 + 0.5
+    centres = []
+    for n in (5, 49, 50, 51):
+        points = _style_points(spark, wide, "wide").union(_style_points(spark, own[:n], "own"))
+        centres.append(quality.robust_estimates(points).where("source = 'own'").first()["centre"][0])
+    assert centres[0] < 0.15 < 0.2 < centres[1]
+    assert centres[1:] == pytest.approx([centres[2]] * 3, abs=0.03)
+
+
+def test_what_is_usual_depends_on_the_group(spark):
+    """Texts are made up: the same text is regular in a language of many marks, and an outlier in a plain one."""
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(4000)]
+    plain = lambda: " ".join(rng.choice(words, 200))
+    marked = lambda: " ".join(w + "!?" * (rng.random() < 0.5) for w in rng.choice(words, 200))
+    same = marked()
+    rows = [(i, plain(), "en", "s") for i in range(300)] + [(300 + i, marked(), "fr", "s") for i in range(300)]
+    rows += [(1000, same, "en", "s"), (1001, same, "fr", "s")]
+    found = quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("doc_id >= 1000")
+    assert {r["doc_id"]: r["kept"] for r in found.collect()} == {1000: False, 1001: True}
+
+
 def test_chi_square_quantile():
+    assert quality.chi_square_quantile(0.95, 3) == pytest.approx(7.8147, abs=1e-3)
     assert quality.chi_square_quantile(0.95, 4) == pytest.approx(9.4877, abs=1e-3)
     assert quality.chi_square_quantile(0.99, 8) == pytest.approx(20.0902, abs=1e-3)
 
