@@ -3,7 +3,7 @@
 One more coordinate makes all vectors equally long, so the largest inner product is the
 smallest Euclidean distance.  Gaussian projections to a few dimensions keep distances in a
 known way: the squared projected distance over the true one follows a chi-square
-distribution.  A kd-tree over the projections deals the vectors into cells.
+distribution.  The directions are made orthogonal, which only narrows it.  A kd-tree over the projections deals the vectors into cells.
 
 Each query first finds its best distances in its own cell.  It then visits the cells that
 may hold nearer vectors and checks them in order of projected distance, until a chi-square
@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from urbanflow.llm.common import written
+from urbanflow.llm.common import slices, written
 from urbanflow.llm.quality import chi_square_quantile
 
 _CELL_ROWS = 8192
 _QUERY_ROWS = 512
 _SAMPLE_ROWS = 50_000
 _CHECKED_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass
@@ -56,7 +57,7 @@ class Projection:
         return node - len(self.cuts)
 
     def boxes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper corners of every cell."""
+        """Lower and upper corners of every node's box; the cells come last."""
         size = self.directions.shape[1]
         low, high = [np.full(size, -np.inf)], [np.full(size, np.inf)]
         for i, (axis, cut) in enumerate(zip(self.axes, self.cuts)):
@@ -64,7 +65,7 @@ class Projection:
             below[axis] = above[axis] = cut
             low += [low[i], above]
             high += [below, high[i]]
-        return np.array(low[len(self.cuts) :]), np.array(high[len(self.cuts) :])
+        return np.array(low), np.array(high)
 
 
 def grow_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +118,8 @@ def _nearest(query: np.ndarray, own_id: int, ids: np.ndarray, vectors: np.ndarra
         rows = order[at : at + _CHECKED_AT_ONCE]
         if near[rows[0]] > slack * reach:
             break
+        # A quick product leaves out what lies beyond the bound; its rounding may depend on the row's place.
+        rows = rows[constant - 2 * (vectors[rows] @ query) <= reach + _ROUNDING * constant]
         rows = rows[ids[rows] != own_id]
         found = np.concatenate([found, ids[rows]])
         scores = np.concatenate([scores, np.einsum("ij,j->i", vectors[rows], query)])
@@ -127,8 +130,8 @@ def _nearest(query: np.ndarray, own_id: int, ids: np.ndarray, vectors: np.ndarra
     return found, scores, reach
 
 
-def _searcher(projection: Broadcast, k: int, slack: float, bound_only: bool):
-    """Searches the vectors of each row for the queries of the same row."""
+def _searcher(projection: Broadcast, k: int, slack: float):
+    """Searches the vectors of each row for the queries of the same row; ``reach`` bounds what is still to be found."""
 
     def run(batches):
         for batch in batches:
@@ -137,38 +140,44 @@ def _searcher(projection: Broadcast, k: int, slack: float, bound_only: bool):
                 ids, asked_ids = at["ids"].to_numpy(), at["query_ids"].to_numpy()
                 vectors, queries = _matrix(at["vectors"]), _matrix(at["queries"])
                 points, asked = projection.value.project(vectors, False), projection.value.project(queries, True)
-                out = []
+                out, sizes = [], (points**2).sum(axis=1)
                 for i, query in enumerate(queries):
-                    near = ((points - asked[i]) ** 2).sum(axis=1)
+                    near = sizes - 2 * (points @ asked[i]) + asked[i] @ asked[i]
                     found, scores, reach = _nearest(query, asked_ids[i], ids, vectors, near, at["reaches"][i].as_py(), k,
                                                     slack, projection.value.length)
-                    if bound_only:
-                        found, scores = np.array([asked_ids[i]]), np.array([reach])
-                    out.append((np.full(len(found), asked_ids[i]), found, scores))
+                    out.append((np.full(len(found), asked_ids[i]), found, scores, np.full(len(found), reach)))
                 columns = [np.concatenate(c) for c in zip(*out)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query_id", "vec_id", "score", "reach"])
 
     return run
 
 
 def _visitor(projection: Broadcast, slack: float):
-    """Names every cell that may hold a nearer vector than the query has found."""
+    """Names every other cell that may hold a nearer vector than the query has found in its own.
+
+    Goes down the tree and leaves out whole branches that lie too far away.
+    """
 
     def run(batches):
         low, high = projection.value.boxes()
-        for batch in batches:
+        inner = len(projection.value.cuts)
+        for batch in slices(batches, _QUERY_ROWS):
             if not len(batch):
                 continue
             asked = projection.value.project(_matrix(batch.column("vector")), True)
-            reach = batch.column("reach").to_numpy()
-            for cell in range(len(low)):
-                gap = np.maximum(np.maximum(low[cell] - asked, asked - high[cell]), 0)
-                open_cell = pa.array((gap**2).sum(axis=1) <= slack * reach)
-                part = batch.filter(open_cell)
-                if len(part):
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, pa.array(np.full(len(part), cell))], names=[*part.schema.names, "cell"]
-                    )
+            limit = slack * batch.column("reach").to_numpy()
+            row, node = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+            for _ in range(inner.bit_length()):
+                row, node = np.concatenate([row, row]), np.concatenate([2 * node + 1, 2 * node + 2])
+                gap = np.maximum(np.maximum(low[node] - asked[row], asked[row] - high[node]), 0)
+                near = (gap**2).sum(axis=1) <= limit[row]
+                row, node = row[near], node[near]
+            other = node - inner != batch.column("query_cell").to_numpy()[row]
+            row, node = row[other], node[other]
+            for at in range(0, len(row), _QUERY_ROWS):
+                part = batch.take(pa.array(row[at : at + _QUERY_ROWS]))
+                cells = pa.array(node[at : at + _QUERY_ROWS] - inner)
+                yield pa.RecordBatch.from_arrays([*part.columns, cells], names=[*part.schema.names, "cell"])
 
     return run
 
@@ -188,8 +197,8 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, dimensions: int = 8,
-                             confidence: float = 0.97, seed: int = 11) -> DataFrame:
+def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, dimensions: int = 16,
+                             confidence: float = 0.93, seed: int = 11) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries.  Nearest
@@ -213,7 +222,7 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("vector") == size)
     length = float(np.sqrt(longest))
-    directions = np.random.default_rng(seed).normal(size=(size + 1, dimensions))
+    directions = np.linalg.qr(np.random.default_rng(seed).normal(size=(size + 1, dimensions)))[0] * np.sqrt(size + 1)
     projection = Projection(directions, length, np.zeros(0, np.int64), np.zeros(0))
     lot = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     sample = rows.where(lot < _SAMPLE_ROWS / total).select("vector").toArrow()["vector"].combine_chunks()
@@ -222,23 +231,23 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
         depth = min(depth, int(np.log2(max(len(sample) / 16, 1))))
         projection.axes, projection.cuts = grow_tree(projection.project(_matrix(sample), False), depth)
     shared = spark.sparkContext.broadcast(projection)
-    slack = chi_square_quantile(confidence, dimensions)
+    slack = chi_square_quantile(confidence, directions.shape[1])
 
     placed = written(
         rows.mapInArrow(_celler(shared), "vec_id long, vector array<double>, is_query boolean, cell long, query_cell long"),
         "placed-vectors",
     )
     cells = written(_blocks(placed, _CELL_ROWS, ids="vec_id", vectors="vector"), "vector-cells")
-    asked = placed.where("is_query").select("vec_id", "vector", F.col("query_cell").alias("cell"))
-    asked = asked.withColumn("reach", F.lit(float("inf")))
+    asked = placed.where("is_query").select("vec_id", "vector", "query_cell")
     packing = {"query_ids": "vec_id", "queries": "vector", "reaches": "reach"}
-    found = "query_id long, vec_id long, score double"
-
-    own = _blocks(asked, _QUERY_ROWS, **packing).join(cells, "cell")
-    reaches = own.mapInArrow(_searcher(shared, k, slack, True), found).groupBy("vec_id").agg(F.min("score").alias("reach"))
-    asked = asked.drop("cell", "reach").join(reaches, "vec_id", "left").na.fill(float("inf"), ["reach"])
-    visits = asked.mapInArrow(_visitor(shared, slack), "vec_id long, vector array<double>, reach double, cell long")
-    pairs = _blocks(visits, _QUERY_ROWS, **packing).join(cells, "cell")
-    best = pairs.mapInArrow(_searcher(shared, k, slack, False), found)
+    found = "query_id long, vec_id long, score double, reach double"
+
+    at_home = asked.select("vec_id", "vector", F.col("query_cell").alias("cell"), F.lit(float("inf")).alias("reach"))
+    own = written(_blocks(at_home, _QUERY_ROWS, **packing).join(cells, "cell").mapInArrow(_searcher(shared, k, slack), found), "own-cells")
+    reaches = own.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("reach").alias("reach"))
+    asked = asked.join(reaches, "vec_id", "left").na.fill(float("inf"), ["reach"])
+    visits = asked.mapInArrow(_visitor(shared, slack), "vec_id long, vector array<double>, query_cell long, reach double, cell long")
+    others = _blocks(visits, _QUERY_ROWS, **packing).join(cells, "cell").mapInArrow(_searcher(shared, k, slack), found)
+    best = own.union(others)
     order = W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
