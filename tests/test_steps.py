@@ -35,6 +35,21 @@ def test_step_views_agree_with_documents(spark, data_dir):
     assert parsed.where("is_object and not parsed").count() == 0
 
 
+def test_axes_and_lifted_members_of_lines(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    axes, lifted = steps.axis_select(spark, src).cache(), steps.flatten_nested(spark, src).where("feed = 'lanes'").collect()
+    for feed, line in (("lanes", lambda m: m["geometry"]["coordinates"]), ("traffic", lambda m: json.loads(m["coordinates"]))):
+        valid = FD.valid(FD.decode(feed, read_messages(spark, src, feed))).select("msg_id", "value").collect()
+        expected = {(r.msg_id, i): (p[0], p[1]) for r in valid for i, p in enumerate(line(json.loads(r.value)))}
+        found = axes.where(F.col("feed") == feed).collect()
+        assert expected and {(r.msg_id, r.vertex): (r.easting, r.northing) for r in found} == expected
+        if feed == "lanes":
+            sizes = {r.msg_id: len(line(json.loads(r.value))) for r in valid}
+            assert {r.msg_id: len(json.loads(r.lifted)["coordinates"]["coordinates"]) for r in lifted} == sizes
+            assert all(json.loads(r.lifted)["type"] == "LineString" for r in lifted)
+    assert {r.feed for r in axes.select("feed").distinct().collect()} == {"parking", "intensity", "traffic", "lanes"}
+
+
 def test_text_of_members_that_are_not_strings(spark):
     cases = {'{"a":"x"}': "x", '{"a":7}': "7", '{"a":2.0}': "2.0", '{"a":1e3}': "1e3", '{"a":1.50}': "1.50", '{"a":true}': "true", '{"a":null}': None,
              '{"b":1}': None, '{"a":{"z":1,"c":[1.0]}}': '{"z":1,"c":[1.0]}', '{"a":"first","a":"last"}': "last"}

@@ -59,14 +59,17 @@ def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flatten_nested(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nested members lifted to the top level: station ``extra.*`` and rack ``properties.*`` / ``geometry.*``."""
+    """Nested members lifted to the top level: station ``extra.*``, and ``properties.*`` and ``geometry.*`` of racks and lanes."""
     st = FD.valid(decoded(spark, source_dir, "stations")).select(
         F.lit("stations").alias("feed"), "msg_id",
         F.to_json(F.struct("address", "banking", "bonus", "status", "uid"), {"ignoreNullFields": "false"}).alias("lifted"))
     pk = FD.valid(decoded(spark, source_dir, "parking")).select(
         F.lit("parking").alias("feed"), "msg_id",
         F.to_json(F.struct("plazas", "tipo", "id", "geotype", "coordinates"), {"ignoreNullFields": "false"}).alias("lifted"))
-    return st.unionByName(pk)
+    ln = FD.valid(decoded(spark, source_dir, "lanes")).select(
+        F.lit("lanes").alias("feed"), "msg_id",
+        F.to_json(F.struct("estado", "type", "coordinates"), {"ignoreNullFields": "false"}).alias("lifted"))
+    return st.unionByName(pk).unionByName(ln)
 
 
 def numeric_cast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,13 +103,22 @@ def coordinate_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def axis_select(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Easting and northing picked per feed: array positions 0 and 1 for racks, ``ycoord``/``xcoord`` for sensors."""
+    """Easting and northing picked per feed: ``ycoord``/``xcoord`` for sensors, array positions 0 and 1 for all others.
+
+    Lines give one row per vertex, numbered from 0 in ``vertex``; points have vertex 0.
+    """
     pk = FD.valid(decoded(spark, source_dir, "parking")).select(
         F.lit("parking").alias("feed"), "msg_id", F.get(F.col("coordinates"), 0).alias("easting"),
         F.get(F.col("coordinates"), 1).alias("northing"))
     it = FD.valid(decoded(spark, source_dir, "intensity")).select(
         F.lit("intensity").alias("feed"), "msg_id", F.col("ycoord").alias("easting"), F.col("xcoord").alias("northing"))
-    return pk.unionByName(it)
+    points = pk.unionByName(it).withColumn("vertex", F.lit(0))
+    lines = [
+        FD.valid(decoded(spark, source_dir, feed)).select("msg_id", F.posexplode("utm_line").alias("vertex", "at")).select(
+            F.lit(feed).alias("feed"), "msg_id", F.get("at", F.lit(0)).alias("easting"), F.get("at", F.lit(1)).alias("northing"), "vertex")
+        for feed in ("traffic", "lanes")
+    ]
+    return _union([points, *lines])
 
 
 def utm_lines(spark: SparkSession, source_dir: str) -> DataFrame:
