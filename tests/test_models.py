@@ -41,3 +41,24 @@ def test_each_station_belongs_to_its_nearest_centre(spark, src):
         # Degrees of longitude are shorter than those of latitude, by 0.77 at this latitude.
         gap = lambda c: (r.latitude - c[0]) ** 2 + (0.77 * (r.longitude - c[1])) ** 2
         assert min(centres, key=gap) == (r.center_latitude, r.center_longitude)
+
+
+@pytest.mark.parametrize("forecast, table, key", [
+    (models.intensity_forecast, "intensity_hourly", "punto_medida"),
+])
+def test_training_works_out_the_hours_once(monkeypatch, spark, forecast, table, key):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        worked_out.add(1)
+        return value
+
+    # Made-up hourly values of four places over three days.
+    rows = [(str(p), f"2026-03-{16 + h // 24} {h % 24:02}:00:00", float((h * (p + 3)) % 7)) for p in range(4) for h in range(72)]
+    value = F.udf(counted, "double").asNondeterministic()("value")
+    hours = spark.createDataFrame(rows, f"{key} string, hour string, value double").select(
+        key, F.col("hour").cast("timestamp").alias("hour"), value.alias("value"))
+    hours = hours.select(key, "hour", *[F.col("value").alias(c) for c in ("total", "avg_free_bikes", "min_free_bikes", "avg_empty_slots")])
+    monkeypatch.setattr(models, table, lambda *_: hours)
+    assert forecast(spark, "").count() > 0
+    assert worked_out.value == len(rows)

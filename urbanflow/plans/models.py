@@ -73,9 +73,18 @@ def station_clusters(spark: SparkSession, source_dir: str, k: int = 8, seed: int
     )
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """The table, worked out once and kept in the checkpoint folder.
+
+    Training passes over its rows many times, and each pass would otherwise decode the messages again.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _hourly_lags(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add the value one hour before, one day before, and, where known, the label one hour after (equi-joins on key and hour)."""
-    base = df.select(key, "hour", F.col(value).alias("y0"))
+    base = _kept(df.select(key, "hour", F.col(value).alias("y0")))
     prev = base.select(key, (F.col("hour") + _hours(1)).alias("hour"), F.col("y0").alias("y_lag1"))
     day = base.select(key, (F.col("hour") + _hours(24)).alias("hour"), F.col("y0").alias("y_lag24"))
     nxt = base.select(key, (F.col("hour") - _hours(1)).alias("hour"), F.col("y0").alias("label"))
@@ -86,6 +95,7 @@ def _hourly_lags(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def _forecast(df: DataFrame, key: str, train_share: float, regressor) -> DataFrame:
     """Predict how far the next hour departs from the present one, and add that to the present value."""
+    df = _kept(df)
     cut = _time_split(df, "hour", train_share)
     angle = F.col("hour_of_day") * F.lit(math.tau / 24)
     df = df.withColumns({
