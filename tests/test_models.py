@@ -45,6 +45,7 @@ def test_each_station_belongs_to_its_nearest_centre(spark, src):
 
 @pytest.mark.parametrize("forecast, table, key", [
     (models.intensity_forecast, "intensity_hourly", "punto_medida"),
+    (models.station_availability_forecast, "station_availability_hourly", "uid"),
 ])
 def test_training_works_out_the_hours_once(monkeypatch, spark, forecast, table, key):
     worked_out = spark.sparkContext.accumulator(0)
