@@ -46,6 +46,7 @@ def test_each_station_belongs_to_its_nearest_centre(spark, src):
 @pytest.mark.parametrize("forecast, table, key", [
     (models.intensity_forecast, "intensity_hourly", "punto_medida"),
     (models.station_availability_forecast, "station_availability_hourly", "uid"),
+    (models.station_empty_risk, "hourly_availability", "uid"),
 ])
 def test_training_works_out_the_hours_once(monkeypatch, spark, forecast, table, key):
     worked_out = spark.sparkContext.accumulator(0)
@@ -61,5 +62,6 @@ def test_training_works_out_the_hours_once(monkeypatch, spark, forecast, table,
         key, F.col("hour").cast("timestamp").alias("hour"), value.alias("value"))
     hours = hours.select(key, "hour", *[F.col("value").alias(c) for c in ("total", "avg_free_bikes", "min_free_bikes", "avg_empty_slots")])
     monkeypatch.setattr(models, table, lambda *_: hours)
+    monkeypatch.setattr(models, "station_observations", lambda *_: spark.createDataFrame([], "status string"))
     assert forecast(spark, "").count() > 0
     assert worked_out.value == len(rows)

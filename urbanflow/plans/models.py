@@ -123,6 +123,7 @@ def intensity_forecast(spark: SparkSession, source_dir: str, train_share: float
 
 
 def _classifier(df: DataFrame, inputs: list[str], train_share: float, time_col: str) -> DataFrame:
+    df = _kept(df)
     cut = _time_split(df, time_col, train_share)
     df = df.withColumn("is_train", F.col(time_col) < cut)
     enc = OneHotEncoder(inputCols=["hour_of_day"], outputCols=["hour_vec"], handleInvalid="keep")
@@ -136,8 +137,8 @@ def station_empty_risk(spark: SparkSession, source_dir: str, train_share: float
     """Score for an open station running out of bikes in the next hour, scored on the held-out period."""
     h = hourly_availability(station_observations(spark, source_dir).where(F.col("status") == "OPEN"))
     h = h.where(F.col("min_free_bikes").isNotNull())
-    base = h.select("uid", "hour", "avg_free_bikes", "min_free_bikes", "avg_empty_slots")
-    nxt = h.select("uid", (F.col("hour") - _hours(1)).alias("hour"),
+    base = _kept(h.select("uid", "hour", "avg_free_bikes", "min_free_bikes", "avg_empty_slots"))
+    nxt = base.select("uid", (F.col("hour") - _hours(1)).alias("hour"),
                    (F.col("min_free_bikes") == 0).cast("double").alias("label"))
     df = base.join(nxt, ["uid", "hour"], "left").withColumn("hour_of_day", utc_hour_of_day(F.col("hour")))
     df = df.withColumn("avg_empty_slots", F.coalesce("avg_empty_slots", F.lit(0.0)))
