@@ -58,6 +58,24 @@ def test_crossing_pieces_have_distance_zero(spark):
     assert [r["d"] for r in found] == [d for *_, d in cases]
 
 
+def test_hours_of_the_roads_near_each_lane(spark):
+    # Made-up lengths and readings: lanes of two tiles share roads, and the hours lie months apart.
+    rng = random.Random(3)
+    near = [(f"L{i}", f"t{i % 2}", f"R{j}", rng.uniform(1, 90)) for i in range(6) for j in range(9) if rng.random() < 0.6]
+    hourly = [(f"R{j}", f"2026-{month:02}-03 0{h}:00:00", 4, rng.randrange(5)) for j in range(8) for month in (1, 4) for h in range(3) if rng.random() < 0.5]
+    expected = {}
+    for lane, _, road, length in near:
+        for _, hour, readings, congested in [r for r in hourly if r[0] == road]:
+            n, total, jammed = expected.get((lane, hour), (0, 0, 0))
+            expected[lane, hour] = n + 1, total + length, jammed + length * congested / readings
+    found = road_links.lane_hours(
+        spark.createDataFrame(near, "lane_id string, tile string, idtramo string, near_m double"),
+        spark.createDataFrame(hourly, "idtramo string, hour string, readings bigint, congested bigint").withColumn("hour", F.col("hour").cast("timestamp")),
+    ).withColumn("hour", F.col("hour").cast("string")).collect()
+    assert {(r["lane_id"], r["hour"]): (r["roads"], r["road_m"], r["congested_m"]) for r in found} == {k: pytest.approx(v) for k, v in expected.items()}
+    assert len(found) == len(expected)
+
+
 def test_lanes_near_congested_roads(spark, data_dir):
     found = road_links.congestion_near_lanes(spark, f"{data_dir}/sf0.1").collect()
     assert found and len({(r["lane_id"], r["hour"]) for r in found}) == len(found)
